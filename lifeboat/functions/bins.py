@@ -31,7 +31,9 @@ def right_closed_label(value: str | Column, edges: Sequence[float], labels: Sequ
     if len(labels) != len(edges) + 1:
         raise ValueError("labels must have exactly one entry more than edges")
     code = right_closed_code(value, edges)
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), code + 1)
+    # Guard the lookup explicitly: a null code must give a null label.
+    return F.when(_col(value).isNotNull(),
+                  F.element_at(F.array(*[F.lit(x) for x in labels]), code + 1))
 
 
 def round_half_up(value: str | Column, step: float) -> Column:

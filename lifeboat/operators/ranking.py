@@ -59,5 +59,5 @@ def bucketed_rank(df: DataFrame, partition_by: Sequence[str], bucket: Column,
     # The offset table has one row per (group, bucket); adaptive execution
     # broadcasts it when its measured size allows and sort-merges otherwise.
     out = ranked.join(offsets, [*parts, "_bucket"])
-    return out.withColumn(name, (F.col("_off") + F.col("_r")).cast("long")).drop(
-        "_bucket", "_off", "_r")
+    rank = (F.col("_off") + F.col("_r")).cast("long").alias(name)
+    return out.select(*df.columns, rank)
