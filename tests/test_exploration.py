@@ -6,7 +6,7 @@ import pytest
 
 from lifeboat.plans import exploration as ex
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     ("title_survival_rate", ex.TITLE_SURVIVAL_RATE_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lifeboat.plans import features as fe
 from lifeboat.plans import splits as sp
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     (fe.ordinal_features, fe.ORDINAL_FEATURES_SQL),

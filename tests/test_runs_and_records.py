@@ -11,7 +11,7 @@ import pytest
 from lifeboat.plans import records as rc
 from lifeboat.plans import runs as rn
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     (rn.run_positive_counts, rn.RUN_POSITIVE_COUNTS_SQL),
