@@ -61,3 +61,28 @@ def bucketed_rank(df: DataFrame, partition_by: Sequence[str], bucket: Column,
     out = ranked.join(offsets, [*parts, "_bucket"])
     rank = (F.col("_off") + F.col("_r")).cast("long").alias(name)
     return out.select(*df.columns, rank)
+
+
+def grouped_prefix_sums(df: DataFrame, groups: Sequence[str], order: str,
+                        values: Sequence[str], suffix: str = "_before") -> DataFrame:
+    """For each row, the sums of ``values`` over earlier rows of its group in ``order``.
+
+    ``order`` must be unique within a group. The frame is range-sorted by
+    (groups, order) and checkpointed; per-partition totals give each
+    partition's offset, and a window inside a single partition adds the rest,
+    so no window spans a whole group.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.repartitionByRange(*[F.col(g) for g in groups], F.col(order)).sortWithinPartitions(
+        *groups, order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    totals = sorted_df.groupBy("_pid", *groups).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    w_prev = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *groups, *[
+        F.coalesce(F.sum(f"_t_{v}").over(w_prev), F.lit(0)).alias(f"_o_{v}") for v in values])
+    w_in = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = sorted_df.select("*", *[F.coalesce(F.sum(v).over(w_in), F.lit(0)).alias(f"_l_{v}")
+                                    for v in values])
+    joined = local.join(offsets, ["_pid", *groups])
+    return joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{v}{suffix}")
+                                        for v in values])
