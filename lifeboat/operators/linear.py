@@ -53,10 +53,24 @@ class LinearModel:
         return list(zip(self.features, [float(w) for w in self.weights]))
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def compress(df: DataFrame, features: Sequence[str], label: str,
              keys: Sequence[str] = (), weight: str = "weight") -> DataFrame:
-    """Distinct (keys, features, label) rows with their count as ``weight``."""
-    return df.groupBy(*keys, *features, label).agg(F.count(F.lit(1)).cast("double").alias(weight))
+    """Distinct (keys, features, label) rows with their count as ``weight``, persisted.
+
+    The result is packed into about one partition per 200,000 distinct rows, so
+    the many small passes of an iterative fit start few tasks.
+    """
+    grouped = df.groupBy(*keys, *features, label).agg(
+        F.count(F.lit(1)).cast("double").alias(weight)).persist()
+    n = grouped.count()
+    parts = max(1, min(grouped.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
+    packed = grouped.coalesce(parts).persist()
+    packed.count()
+    grouped.unpersist()
+    return packed
 
 
 @dataclass
@@ -223,3 +237,167 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "
         first = False
     return [LinearModel(features, s.beta[1:].copy(), float(s.beta[0]), s.iterations, s.obj,
                         s.hess) for s in slots]
+
+
+# --------------------------------------------------------------------------- gradient steps
+
+@dataclass(frozen=True)
+class StepConfig:
+    """One linear model trained by full passes of (sub)gradient steps.
+
+    ``loss`` is 'hinge' or 'perceptron'; ``penalty`` is 'l2', 'l1', 'elasticnet'
+    (l1 share ``l1_ratio``) or 'none'; ``schedule`` is 'constant', 'optimal',
+    'invscaling' or 'adaptive'. Training stops after ``max_iter`` passes, or when
+    the objective has not improved by ``tol`` for ``n_no_change`` passes (for
+    'adaptive' the rate is divided by five instead, until it is tiny).
+    """
+    loss: str = "hinge"
+    penalty: str = "l2"
+    alpha: float = 1e-4
+    schedule: str = "optimal"
+    eta0: float = 0.01
+    power_t: float = 0.5
+    max_iter: int = 1000
+    tol: float = 1e-3
+    n_no_change: int = 5
+    l1_ratio: float = 0.15
+
+
+def _step_sums(kinds: list[str], d: int, betas: np.ndarray, excluded: list[int | None],
+               centre: np.ndarray, scale: np.ndarray):
+    import pandas as pd
+
+    s_count = len(betas)
+
+    def run(batches):
+        acc = np.zeros((s_count, 2 + d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            raw = pdf[[f"_x{j}" for j in range(d - 1)]].to_numpy(dtype=float)
+            x = np.column_stack([np.ones(len(pdf)), (raw - centre) / scale])
+            s = pdf["_y"].to_numpy(dtype=float) * 2.0 - 1.0
+            w = pdf["_w"].to_numpy(dtype=float)
+            fold = pdf["_fold"].to_numpy()
+            margin = x @ betas.T                                   # rows × slots
+            keep = np.repeat(w[:, None], s_count, axis=1)
+            for i, ex in enumerate(excluded):
+                if ex is not None:
+                    keep[:, i] *= fold != ex
+            sm = s[:, None] * margin
+            hinge = np.array([k == "hinge" for k in kinds])[None, :]
+            loss = np.where(hinge, np.maximum(0.0, 1.0 - sm), np.maximum(0.0, -sm))
+            active = np.where(hinge, sm < 1.0, sm <= 0.0)
+            coef = -(active * keep) * s[:, None]                   # d loss / d margin
+            acc[:, 0] += (keep * loss).sum(axis=0)
+            acc[:, 1] += keep.sum(axis=0)
+            acc[:, 2:] += (x.T @ coef).T
+        yield pd.DataFrame({"sums": [acc.ravel().tolist()]})
+
+    return run
+
+
+def _penalty_grad(cfg: StepConfig, w: np.ndarray) -> tuple[float, np.ndarray]:
+    if cfg.penalty == "l2":
+        return 0.5 * float(w @ w), w
+    if cfg.penalty == "l1":
+        return float(np.abs(w).sum()), np.sign(w)
+    if cfg.penalty == "elasticnet":
+        r = cfg.l1_ratio
+        return r * float(np.abs(w).sum()) + (1 - r) * 0.5 * float(w @ w), r * np.sign(w) + (1 - r) * w
+    return 0.0, np.zeros_like(w)
+
+
+def _rate(cfg: StepConfig, t: int, eta: float) -> float:
+    if cfg.schedule == "optimal":
+        return 1.0 / (cfg.alpha * (t + 1.0 / cfg.alpha))
+    if cfg.schedule == "invscaling":
+        return cfg.eta0 / (t ** cfg.power_t)
+    return eta
+
+
+def fit_gradient_steps(df: DataFrame, features: Sequence[str], label: str,
+                       configs: Sequence[StepConfig], weight: str | None = None,
+                       fold_col: str | None = None, excluded: Sequence[int | None] | None = None,
+                       snapshots: Sequence[int] = ()) -> list[dict]:
+    """Train every (config, excluded fold) pair together, one Spark pass per step.
+
+    Steps are taken on standardised features (centre and scale from one
+    weighted pass; the returned weights are mapped back to the raw features),
+    and each model is the running average of its iterates (Polyak averaging),
+    which settles the oscillation of full-batch subgradient steps. Returns, per pair,
+    the final model and the models at each pass count in
+    ``snapshots`` (used to read several iteration caps off one run).
+    """
+    features = list(features)
+    d = len(features) + 1
+    folds = list(excluded) if excluded is not None else [None]
+    slots = [(cfg, ex) for cfg in configs for ex in folds]
+    kinds = [cfg.loss for cfg, _ in slots]
+    betas = np.zeros((len(slots), d))
+    best = np.full(len(slots), np.inf)
+    stale = np.zeros(len(slots), dtype=int)
+    eta = np.array([cfg.eta0 for cfg, _ in slots])
+    done = np.zeros(len(slots), dtype=bool)
+    taken = np.zeros(len(slots), dtype=int)
+    snaps: list[dict] = [{} for _ in slots]
+    average = np.zeros_like(betas)
+    inputs = df.select(*[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
+                       F.col(label).cast("double").alias("_y"),
+                       (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
+                       (F.col(fold_col) if fold_col else F.lit(-1)).cast("int").alias("_fold"))
+    moments = inputs.agg(*[F.sum(F.col("_w") * F.col(f"_x{j}")).alias(f"s{j}") for j in range(d - 1)],
+                         *[F.sum(F.col("_w") * F.col(f"_x{j}") * F.col(f"_x{j}")).alias(f"q{j}")
+                           for j in range(d - 1)], F.sum("_w").alias("n")).first()
+    n_rows = max(moments["n"] or 1.0, 1.0)
+    centre = np.array([(moments[f"s{j}"] or 0.0) / n_rows for j in range(d - 1)])
+    spread = np.array([(moments[f"q{j}"] or 0.0) / n_rows for j in range(d - 1)]) - centre ** 2
+    scale = np.where(spread > 1e-12, np.sqrt(np.maximum(spread, 1e-12)), 1.0)
+    limit = max(cfg.max_iter for cfg in configs)
+    for t in range(1, limit + 1):
+        if done.all():
+            break
+        parts = inputs.mapInPandas(_step_sums(kinds, d, betas, [ex for _, ex in slots],
+                                              centre, scale), "sums array<double>").collect()
+        total = np.zeros((len(slots), 2 + d))
+        for r in parts:
+            total += np.asarray(r["sums"], dtype=float).reshape(len(slots), 2 + d)
+        for i, (cfg, _) in enumerate(slots):
+            if done[i]:
+                continue
+            n = max(total[i, 1], 1.0)
+            w = betas[i, 1:]
+            pen, pgrad = _penalty_grad(cfg, w)
+            obj = total[i, 0] / n + cfg.alpha * pen
+            grad = total[i, 2:] / n
+            grad[1:] += cfg.alpha * pgrad
+            if obj > best[i] - cfg.tol:
+                stale[i] += 1
+            else:
+                stale[i] = 0
+            best[i] = min(best[i], obj)
+            if stale[i] >= cfg.n_no_change:
+                if cfg.schedule == "adaptive" and eta[i] > 1e-6:
+                    eta[i] /= 5.0
+                    stale[i] = 0
+                else:
+                    done[i] = True
+                    continue
+            betas[i] = betas[i] - _rate(cfg, t, eta[i]) * grad
+            taken[i] = t
+            average[i] += (betas[i] - average[i]) / t
+            if t in snapshots:
+                snaps[i][t] = average[i].copy()
+            if t >= cfg.max_iter:
+                done[i] = True
+    def unscaled(b: np.ndarray, passes: int) -> LinearModel:
+        w = b[1:] / scale
+        return LinearModel(features, w, float(b[0] - w @ centre), passes)
+
+    out = []
+    for i, (cfg, ex) in enumerate(slots):
+        final = unscaled(average[i], int(taken[i]))
+        at = {cap: unscaled(b, cap) for cap, b in snaps[i].items()}
+        out.append({"config": cfg, "excluded": ex, "model": final, "snapshots": at,
+                    "passes": int(taken[i])})
+    return out
