@@ -82,6 +82,7 @@ class _Slot:
     hess: np.ndarray | None = None
     step: np.ndarray | None = None
     t: float = 1.0
+    mu: float = 1e-9
     done: bool = False
     iterations: int = 0
 
@@ -106,7 +107,7 @@ def _row_terms(loss: str, y: np.ndarray, m: np.ndarray):
     raise ValueError(f"unknown loss {loss!r}; expected one of {LOSSES}")
 
 
-def _partition_sums(loss: str, d: int, betas: list[np.ndarray]):
+def _partition_sums(loss: str, d: int, betas: list[np.ndarray], raw_dim: int, feature_map=None):
     """Per-partition loss, gradient and Hessian sums for every model, as one array."""
     import pandas as pd
 
@@ -118,8 +119,8 @@ def _partition_sums(loss: str, d: int, betas: list[np.ndarray]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.column_stack([np.ones(len(pdf)), pdf[[f"_x{j}" for j in range(d - 1)]]
-                                 .to_numpy(dtype=float)])
+            raw = pdf[[f"_x{j}" for j in range(raw_dim)]].to_numpy(dtype=float)
+            x = np.column_stack([np.ones(len(pdf)), feature_map(raw) if feature_map else raw])
             y = pdf["_y"].to_numpy(dtype=float)
             w = pdf["_w"].to_numpy(dtype=float)
             for i, beta in enumerate(betas):
@@ -135,14 +136,16 @@ def _partition_sums(loss: str, d: int, betas: list[np.ndarray]):
 
 
 def _evaluate(df: DataFrame, features: Sequence[str], label: str, weight: str | None,
-              loss: str, slots: list[_Slot], points: list[np.ndarray]) -> list[tuple]:
-    d = len(features) + 1
+              loss: str, slots: list[_Slot], points: list[np.ndarray], feature_map=None,
+              map_dim: int | None = None) -> list[tuple]:
+    d = (map_dim if feature_map else len(features)) + 1
     inputs = df.select(*[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
                        F.col(label).cast("double").alias("_y"),
                        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
                        *[F.coalesce(s.row_filter, F.lit(False)).cast("double").alias(f"_m{i}")
                          for i, s in enumerate(slots)])
-    parts = inputs.mapInPandas(_partition_sums(loss, d, points), "sums array<double>").collect()
+    parts = inputs.mapInPandas(_partition_sums(loss, d, points, len(features), feature_map),
+                               "sums array<double>").collect()
     width = 1 + d + d * d
     total = np.zeros(len(slots) * width)
     for r in parts:
@@ -161,12 +164,12 @@ def _penalty(beta: np.ndarray, l2: float, l1: float) -> float:
 
 
 def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l2: float,
-                      l1: float) -> np.ndarray:
+                      l1: float, mu: float = 1e-12) -> np.ndarray:
     d = len(beta)
     pen = np.ones(d)
     pen[0] = 0.0
     g = grad + l2 * pen * beta
-    h = hess + np.diag(l2 * pen) + np.eye(d) * 1e-12
+    h = hess + np.diag(l2 * pen) + np.eye(d) * mu
     if l1 == 0.0:
         try:
             return -np.linalg.solve(h, g)
@@ -196,15 +199,19 @@ def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l2:
 def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "logistic",
                c: float = 1.0, l2: float = 1.0, l1: float = 0.0, weight: str | None = None,
                row_filters: Sequence[Column] | None = None, max_iter: int = 100,
-               tol: float = 1e-10) -> list[LinearModel]:
+               tol: float = 1e-10, feature_map=None, map_dim: int | None = None
+               ) -> list[LinearModel]:
     """Fit one model per row filter (one model on all rows by default).
 
     The loss of each row is multiplied by ``c`` and by the row's weight; ``l2``
-    and ``l1`` weigh the penalty on the coefficients (not the intercept).
+    and ``l1`` weigh the penalty on the coefficients (not the intercept). With a
+    ``feature_map`` (a picklable function of a rows × features array returning
+    rows × ``map_dim``), the model is linear in the mapped features, which are
+    computed inside each partition and never stored as columns.
     """
     features = list(features)
     filters = list(row_filters) if row_filters is not None else [F.lit(True)]
-    d = len(features) + 1
+    d = (map_dim if feature_map else len(features)) + 1
     slots = [_Slot(row_filter=f, beta=np.zeros(d)) for f in filters]
     points = [s.beta for s in slots]
     first = True
@@ -213,7 +220,7 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "
         if not active:
             break
         results = _evaluate(df, features, label, weight, loss, [slots[k] for k in active],
-                            [points[k] for k in active])
+                            [points[k] for k in active], feature_map, map_dim)
         for k, (lsum, g, h) in zip(active, results):
             s = slots[k]
             obj = c * lsum + _penalty(points[k], l2, l1)
@@ -221,19 +228,23 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "
                 improvement = s.obj - obj
                 s.beta, s.obj, s.grad, s.hess = points[k], obj, c * g, c * h
                 s.iterations += 1
-                step = _newton_direction(s.beta, s.grad, s.hess, l2, l1)
+                s.mu = max(s.mu / 10.0, 1e-12)
+                step = _newton_direction(s.beta, s.grad, s.hess, l2, l1, s.mu)
                 if (np.max(np.abs(step)) < tol or (not first and 0 <= improvement
                                                    < 1e-14 * max(1.0, abs(obj)))
                         or s.iterations >= max_iter):
                     s.done = True
                     continue
-                s.step, s.t = step, 1.0
+                s.step = step
             else:
-                s.t *= 0.5
-                if s.t < 1e-8:
+                # Rejected step: damp the Newton system more (Levenberg-Marquardt)
+                # and retry from the last accepted point.
+                s.mu *= 10.0
+                if s.mu > 1e12:
                     s.done = True
                     continue
-            points[k] = s.beta + s.t * s.step
+                s.step = _newton_direction(s.beta, s.grad, s.hess, l2, l1, s.mu)
+            points[k] = s.beta + s.step
         first = False
     return [LinearModel(features, s.beta[1:].copy(), float(s.beta[0]), s.iterations, s.obj,
                         s.hess) for s in slots]
