@@ -1,0 +1,122 @@
+"""Classification trees on a cell table, with depth and split limits read off by truncation.
+
+Greedy growth picks each node's split without regard to the depth limit or the
+minimum rows needed to split, so a tree grown once to the largest depth holds
+every smaller tree: a node becomes a leaf when the depth limit is reached or it
+has fewer rows than the split minimum. Each node records its class counts, so
+any truncation predicts without refitting. The cell table (one row per distinct
+feature vector with class counts) is the sufficient statistic and is built by
+Spark; see :mod:`lifeboat.operators.boosting`.
+
+The 'random' splitter draws one threshold per feature uniformly between the
+node's smallest and largest value, from a hash of (seed, node, feature), and
+keeps the best of those; the draws do not depend on any other node, so
+truncation stays exact for it too.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from .boosting import Cells, _Sorted
+
+
+def _impurity(pos: np.ndarray, neg: np.ndarray, criterion: str) -> np.ndarray:
+    n = pos + neg
+    with np.errstate(divide="ignore", invalid="ignore"):
+        p = np.where(n > 0, pos / n, 0.0)
+        q = 1.0 - p
+        if criterion == "gini":
+            imp = 1.0 - p * p - q * q
+        else:
+            imp = -(np.where(p > 0, p * np.log2(p), 0.0) + np.where(q > 0, q * np.log2(q), 0.0))
+    return imp * n
+
+
+@dataclass
+class GrownTree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    depth: np.ndarray
+    pos: np.ndarray
+    neg: np.ndarray
+
+    def predict(self, x: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        for _ in range(int(self.depth.max()) + 1):
+            n = self.pos[node] + self.neg[node]
+            inner = ((self.feature[node] >= 0) & (self.depth[node] < max_depth)
+                     & (n >= min_split))
+            if not inner.any():
+                break
+            f = np.where(inner, self.feature[node], 0)
+            go_left = x[np.arange(len(x)), f] <= self.threshold[node]
+            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
+        return (self.pos[node] > self.neg[node]).astype(int)
+
+
+def grow_classification_tree(cells: Cells, pos: np.ndarray, neg: np.ndarray, criterion: str,
+                             splitter: str, min_leaf: int, max_depth: int, seed: int = 0
+                             ) -> GrownTree:
+    """Greedy tree on (weighted) cell class counts, grown to ``max_depth``."""
+    srt = _Sorted(cells.x)
+    feats = np.arange(cells.x.shape[1])
+    feature, threshold, left, right, depth, npos, nneg = [], [], [], [], [], [], []
+
+    def add(d: int, p: float, q: float) -> int:
+        feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1)
+        depth.append(d), npos.append(p), nneg.append(q)
+        return len(feature) - 1
+
+    assign = np.zeros(len(pos), dtype=np.int64)
+    frontier = [(add(0, pos.sum(), neg.sum()), 0, 0)]  # (node, depth, path code)
+    while frontier:
+        node, d, code = frontier.pop()
+        if d >= max_depth:
+            continue
+        mask = assign == node
+        p_tot, n_tot = pos[mask].sum(), neg[mask].sum()
+        if p_tot == 0 or n_tot == 0 or p_tot + n_tot < 2 * min_leaf:
+            continue
+        rows = np.nonzero(mask)[0]
+        hp, hn, present = srt.histograms(rows, feats, pos, neg, np.ones_like(pos))
+        cp, cn = np.cumsum(hp, axis=1), np.cumsum(hn, axis=1)
+        if splitter == "random":
+            vals = srt.values
+            lo = np.where(present > 0, vals, np.inf).min(axis=1)
+            hi = np.where(present > 0, vals, -np.inf).max(axis=1)
+            rng = np.random.default_rng([seed, code])
+            draw = lo + rng.random(len(feats)) * (hi - lo)
+            # Left takes the values <= draw: the last present bin at or below it.
+            allowed = (present > 0) & (vals <= draw[:, None]) & (vals < hi[:, None])
+            last = np.where(allowed.any(axis=1),
+                            vals.shape[1] - 1 - np.argmax(allowed[:, ::-1], axis=1), -1)
+            choice = np.zeros_like(allowed)
+            ok_rows = last >= 0
+            choice[np.nonzero(ok_rows)[0], last[ok_rows]] = True
+        else:
+            choice = present > 0
+        left_n = cp + cn
+        ok = choice & (left_n >= min_leaf) & (p_tot + n_tot - left_n >= min_leaf)
+        if not ok.any():
+            continue
+        parent = _impurity(np.array([p_tot]), np.array([n_tot]), criterion)[0]
+        gain = parent - _impurity(cp, cn, criterion) - _impurity(p_tot - cp, n_tot - cn, criterion)
+        gain = np.where(ok, gain, -np.inf)
+        r, i = divmod(int(np.argmax(gain)), gain.shape[1])
+        if not np.isfinite(gain[r, i]) or gain[r, i] <= 1e-12:
+            continue
+        j, thr = int(feats[r]), float(srt.values[r, i])
+        go_left = mask & (cells.x[:, j] <= thr)
+        go_right = mask & ~(cells.x[:, j] <= thr)
+        lnode = add(d + 1, pos[go_left].sum(), neg[go_left].sum())
+        rnode = add(d + 1, pos[go_right].sum(), neg[go_right].sum())
+        feature[node], threshold[node], left[node], right[node] = j, thr, lnode, rnode
+        assign[go_left], assign[go_right] = lnode, rnode
+        frontier += [(lnode, d + 1, 2 * code + 1), (rnode, d + 1, 2 * code + 2)]
+    return GrownTree(np.array(feature), np.array(threshold), np.array(left), np.array(right),
+                     np.array(depth), np.array(npos), np.array(nneg))

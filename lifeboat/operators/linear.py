@@ -199,20 +199,22 @@ def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l2:
 def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "logistic",
                c: float = 1.0, l2: float = 1.0, l1: float = 0.0, weight: str | None = None,
                row_filters: Sequence[Column] | None = None, max_iter: int = 100,
-               tol: float = 1e-10, feature_map=None, map_dim: int | None = None
-               ) -> list[LinearModel]:
+               tol: float = 1e-10, feature_map=None, map_dim: int | None = None,
+               l2s: Sequence[float] | None = None) -> list[LinearModel]:
     """Fit one model per row filter (one model on all rows by default).
 
     The loss of each row is multiplied by ``c`` and by the row's weight; ``l2``
     and ``l1`` weigh the penalty on the coefficients (not the intercept). With a
     ``feature_map`` (a picklable function of a rows × features array returning
     rows × ``map_dim``), the model is linear in the mapped features, which are
-    computed inside each partition and never stored as columns.
+    computed inside each partition and never stored as columns. ``l2s`` gives
+    each row filter its own L2 weight (for example 1/C for a range of C).
     """
     features = list(features)
     filters = list(row_filters) if row_filters is not None else [F.lit(True)]
     d = (map_dim if feature_map else len(features)) + 1
     slots = [_Slot(row_filter=f, beta=np.zeros(d)) for f in filters]
+    pens = list(l2s) if l2s is not None else [l2] * len(slots)
     points = [s.beta for s in slots]
     first = True
     for _ in range(max_iter * 4):
@@ -223,13 +225,13 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "
                             [points[k] for k in active], feature_map, map_dim)
         for k, (lsum, g, h) in zip(active, results):
             s = slots[k]
-            obj = c * lsum + _penalty(points[k], l2, l1)
+            obj = c * lsum + _penalty(points[k], pens[k], l1)
             if first or obj <= s.obj + 1e-12 * max(1.0, abs(s.obj)):
                 improvement = s.obj - obj
                 s.beta, s.obj, s.grad, s.hess = points[k], obj, c * g, c * h
                 s.iterations += 1
                 s.mu = max(s.mu / 10.0, 1e-12)
-                step = _newton_direction(s.beta, s.grad, s.hess, l2, l1, s.mu)
+                step = _newton_direction(s.beta, s.grad, s.hess, pens[k], l1, s.mu)
                 if (np.max(np.abs(step)) < tol or (not first and 0 <= improvement
                                                    < 1e-14 * max(1.0, abs(obj)))
                         or s.iterations >= max_iter):
@@ -243,7 +245,7 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "
                 if s.mu > 1e12:
                     s.done = True
                     continue
-                s.step = _newton_direction(s.beta, s.grad, s.hess, l2, l1, s.mu)
+                s.step = _newton_direction(s.beta, s.grad, s.hess, pens[k], l1, s.mu)
             points[k] = s.beta + s.step
         first = False
     return [LinearModel(features, s.beta[1:].copy(), float(s.beta[0]), s.iterations, s.obj,

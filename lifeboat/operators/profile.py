@@ -170,7 +170,7 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 1
                     (F.col("_k") / (F.col("_n") * F.col("_h")) * F.lit(norm)).alias("density")))
 
 
-def _poisson_draw(lam: Column, u: Column, u2: Column, exact_below: float = 200.0) -> Column:
+def _poisson_draw(lam: Column, u: Column, u2: Column, exact_below: float = 30.0) -> Column:
     """A Poisson(lam) draw from hashed uniforms.
 
     Below ``exact_below`` the CDF is inverted term by term (a bounded

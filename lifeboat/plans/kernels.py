@@ -176,3 +176,96 @@ def kernel_svm_surface_job(spark: SparkSession, root: str, seed: int = 0) -> Dat
             F.lit(acc).alias("valid_accuracy"))
         out = surface if out is None else out.unionByName(surface)
     return out
+
+
+SEARCH_VALUES = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
+SEARCH_RFF_DIM = 100
+
+
+def _fold_accuracies(data: DataFrame, machines: list[KernelMachine], folds: list[int]
+                     ) -> list[float]:
+    """Held-out accuracy of each machine on its fold, in one per-partition pass."""
+    import pandas as pd
+
+    bc = data.sparkSession.sparkContext.broadcast((machines, folds))
+
+    def run(batches):
+        ms, fs = bc.value
+        acc = np.zeros((len(ms), 2))
+        for pdf in batches:
+            x = pdf[ORDINAL_FEATURES].to_numpy(dtype=float)
+            y, w, fold = pdf["survived"].to_numpy(), pdf["weight"].to_numpy(), pdf["fold"].to_numpy()
+            for i, (m, f) in enumerate(zip(ms, fs)):
+                mine = fold == f
+                if mine.any():
+                    pred = (m.decision(x[mine]) > 0).astype(int)
+                    acc[i, 0] += (w[mine] * (pred == y[mine])).sum()
+                    acc[i, 1] += w[mine].sum()
+        yield pd.DataFrame({"sums": [acc.ravel().tolist()]})
+
+    total = np.zeros((len(machines), 2))
+    for r in data.mapInPandas(run, "sums array<double>").collect():
+        total += np.asarray(r["sums"]).reshape(len(machines), 2)
+    return [float(v) for v in total[:, 0] / np.maximum(total[:, 1], 1.0)]
+
+
+def svc_candidates(data: DataFrame, k: int, parallelism: int = 4) -> list[tuple]:
+    """(kernel, C, gamma, mean fold accuracy) for the 42 candidates, in listed order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    filters = [F.col("fold") != f for f in range(k)]
+    folds = list(range(k))
+
+    def run(kernel: str, gamma: float | None) -> dict:
+        fmap = (RandomFourier.draw(len(ORDINAL_FEATURES), gamma, dim=SEARCH_RFF_DIM)
+                if kernel == "rbf" else Identity(len(ORDINAL_FEATURES)))
+        slots = [(c, f) for c in SEARCH_VALUES for f in folds]
+        models = linear.fit_linear(data, ORDINAL_FEATURES, "survived", "smooth_hinge", c=1.0,
+                                   weight="weight", row_filters=[filters[f] for _, f in slots],
+                                   l2s=[1.0 / c for c, _ in slots], feature_map=fmap,
+                                   map_dim=fmap.dim, max_iter=200, tol=1e-8)
+        # C enters as the penalty 1/C with unit loss weight: the same optimum per slot.
+        machines = [KernelMachine(list(ORDINAL_FEATURES), fmap, m) for m in models]
+        accs = _fold_accuracies(data, machines, [f for _, f in slots])
+        out = {}
+        for (c, _), a in zip(slots, accs):
+            out.setdefault(c, []).append(a)
+        return {c: sum(v) / len(v) for c, v in out.items()}
+
+    jobs = [("rbf", g) for g in SEARCH_VALUES] + [("linear", None)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = dict(zip(jobs, pool.map(lambda j: run(*j), jobs)))
+    rows = []
+    for c in SEARCH_VALUES:
+        for g in SEARCH_VALUES:
+            rows.append(("rbf", c, g, results[("rbf", g)][c]))
+    for c in SEARCH_VALUES:
+        rows.append(("linear", c, None, results[("linear", None)][c]))
+    return rows
+
+
+def svc_grid_search(spark: SparkSession, root: str, k: int = 5, seed: int = 0,
+                    out_dir: str | None = None) -> DataFrame:
+    """Tune kernel, C and gamma by five-fold accuracy, refit the winner, score passengers."""
+    from ..sources.sinks import write_predictions, write_table
+
+    train, score = ordinal_frames(spark, root)
+    folded = split.stratified_folds(train, "passenger_id", "survived", k, seed)
+    data = linear.compress(folded, ORDINAL_FEATURES, "survived", keys=("fold",))
+    rows = svc_candidates(data, k)
+    best = max(rows, key=lambda r: r[3])  # first in listed order on ties
+    kernel, c, gamma, _ = best
+    full = linear.compress(train, ORDINAL_FEATURES, "survived")
+    fmap = (RandomFourier.draw(len(ORDINAL_FEATURES), gamma, dim=SEARCH_RFF_DIM)
+            if kernel == "rbf" else Identity(len(ORDINAL_FEATURES)))
+    machine = fit_kernel_svc(full, ORDINAL_FEATURES, fmap, c, weight="weight")
+    out = decisions(score, machine, ["passenger_id"]).select(
+        "passenger_id", (F.col("decision") > 0).cast("int").alias("survived"))
+    if out_dir:
+        write_table(spark.createDataFrame(rows, "kernel string, c double, gamma double, "
+                                                "mean_accuracy double"),
+                    f"{out_dir}/svc_candidates")
+        write_table(spark.createDataFrame([best], "kernel string, c double, gamma double, "
+                                                  "mean_accuracy double"), f"{out_dir}/svc_best")
+        write_predictions(out, f"{out_dir}/svc_predictions")
+    return out
