@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 MAX_BRACKET_ROWS = 2_000_000
 
 
-def _order_statistic(values: DataFrame, k: int, lo: float, hi: float, below: int) -> float:
-    take = k - below + 1
+def _order_statistics(values: DataFrame, ks: list[int], lo: float, hi: float, below: int
+                      ) -> dict[int, float]:
+    """The order statistics ``ks`` (all inside one bracket) from a single top-k."""
+    take = max(ks) - below + 1
     rows = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
             .orderBy("v").limit(take).collect())
-    return float(rows[-1]["v"])
+    return {k: float(rows[k - below]["v"]) for k in ks}
 
 
 def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
@@ -67,13 +69,11 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
     for i, (k0, k1, _) in enumerate(plan):
         lo, hi = bracket[2 * i], bracket[2 * i + 1]
         below, inside = counts[f"b{i}"], counts[f"i{i}"]
-        for k in (k0, k1):
-            if k in stats:
-                continue
-            if below <= k < below + inside and inside <= MAX_BRACKET_ROWS:
-                stats[k] = _order_statistic(values, k, lo, hi, below)
-            else:
-                fallback.add(k)
+        wanted = [k for k in dict.fromkeys((k0, k1)) if k not in stats]
+        inside_ok = [k for k in wanted if below <= k < below + inside]
+        if inside_ok and inside <= MAX_BRACKET_ROWS:
+            stats.update(_order_statistics(values, inside_ok, lo, hi, below))
+        fallback.update(k for k in wanted if k not in stats)
     if fallback:
         ks = sorted(fallback)
         exact = values.agg(F.percentile("v", [k / (n - 1) if n > 1 else 0.0

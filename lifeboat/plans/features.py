@@ -56,6 +56,16 @@ def _fit_frame(rows: DataFrame) -> DataFrame:
     return _train(rows).persist()
 
 
+def age_median(train: DataFrame) -> float | None:
+    """Interpolated median of known ages.
+
+    Ages take a few hundred distinct values, so Spark's exact median (one
+    count per distinct value) is a single cheap pass; continuous columns such
+    as fares use :func:`exact_quantiles` instead.
+    """
+    return train.agg(F.median("age")).first()[0]
+
+
 # --------------------------------------------------------------------------- ordinal features
 
 @dataclass
@@ -70,7 +80,7 @@ def fit_ordinal(train: DataFrame) -> OrdinalStats:
     medians = impute.group_medians(train, "age", ["sex_n", "pclass"]).cache()
     return OrdinalStats(
         age_medians=medians,
-        global_age_median=exact_median(train, "age"),
+        global_age_median=age_median(train),
         port_mode=first_by_count(train, F.col("port")).first()["value"],
         fare_median=exact_median(train, "fare"),
     )
@@ -252,7 +262,7 @@ def hierarchical_age_fill(spark: SparkSession, root: str) -> DataFrame:
     train = _fit_frame(rows)
     medians = impute.group_medians(train, "age", ["sibsp", "parch", "pclass"])
     filled = impute.fill_by_group(rows, "age", medians, ["sibsp", "parch", "pclass"],
-                                  exact_median(train, "age"))
+                                  age_median(train))
     return filled.select("passenger_id", "split", F.col("_filled").alias("age"),
                          F.col("_source").alias("source"))
 
@@ -525,7 +535,7 @@ def eighteen_feature_table(spark: SparkSession, root: str) -> FeatureTable:
     train = _fit_frame(rows)
     medians = impute.group_medians(train, "age", ["sibsp", "parch", "pclass"])
     aged = impute.fill_by_group(rows, "age", medians, ["sibsp", "parch", "pclass"],
-                                exact_median(train, "age"))
+                                age_median(train))
     lo, hi = encode.fit_range(_train(aged), F.col("_filled"))
     donor = _donor_fare(train)
     fared = aged.withColumn("fare", F.coalesce(F.col("fare"), F.lit(donor).cast("double")))
