@@ -65,7 +65,7 @@ WITH t AS (
 ), c AS (
   SELECT passenger_id, voyage_id, survived, pclass, trim(name) AS name, lower(trim(sex)) AS sex,
          CASE WHEN isnan(age) THEN NULL ELSE age END AS age, sibsp, parch, ticket, fare, cabin,
-         upper(trim(embarked)) AS embarked, recorded_at FROM t
+         upper(trim(embarked)) AS embarked, timezone('UTC', recorded_at) AS recorded_at FROM t
 )
 SELECT *, list_sort(list_filter([
     CASE WHEN age IS NULL OR age < 0 OR age > 100 THEN 'age' END,

@@ -105,7 +105,7 @@ def scored_table_export(spark: SparkSession, root: str, run_name: str = DEFAULT_
 
 
 SCORED_TABLE_EXPORT_SQL = r"""
-SELECT s.*, m.survived
+SELECT s.* REPLACE (timezone('UTC', s.recorded_at) AS recorded_at), m.survived
 FROM score_passengers s
 LEFT JOIN (SELECT passenger_id, survived FROM model_outputs WHERE run_name = 'forest_t100') m
   USING (passenger_id)
