@@ -127,3 +127,17 @@ def test_cell_table_is_sufficient(spark):
     df = spark.createDataFrame(rows, "passenger_id long, a double, b double, survived int")
     cells = boosting.cell_table(df, ["a", "b"], "survived")
     assert cells.pos.sum() + cells.neg.sum() == 200 and len(cells.pos) == 6
+
+
+def test_tree_grid_search_laws(spark, sf_dir):
+    rows = trees.tree_grid_search(spark, sf_dir).collect()
+    assert len(rows) == 3600
+    assert max(r["mean_accuracy"] for r in rows) >= 0.72
+    assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
+    by_key = {(r["criterion"], r["splitter"], r["max_depth"], r["min_samples_split"],
+               r["min_samples_leaf"]): r["mean_accuracy"] for r in rows}
+    # A split minimum no node reaches cannot change a tree: depth-1 trees with split
+    # minimum 2 and 3 coincide whenever the root has at least 3 rows.
+    for crit in ("gini", "entropy"):
+        for leaf in range(1, 11):
+            assert by_key[(crit, "best", 1, 2, leaf)] == by_key[(crit, "best", 1, 3, leaf)]
