@@ -77,13 +77,18 @@ class OrdinalStats:
 
 
 def fit_ordinal(train: DataFrame) -> OrdinalStats:
+    """Fitted statistics; a cached ``train`` is released once they are collected."""
     medians = impute.group_medians(train, "age", ["sex_n", "pclass"]).cache()
-    return OrdinalStats(
+    medians.count()
+    stats = OrdinalStats(
         age_medians=medians,
         global_age_median=age_median(train),
         port_mode=first_by_count(train, F.col("port")).first()["value"],
         fare_median=exact_median(train, "fare"),
     )
+    if train.is_cached:
+        train.unpersist()
+    return stats
 
 
 def ordinal_age(rows: DataFrame, stats: OrdinalStats) -> DataFrame:
