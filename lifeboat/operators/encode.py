@@ -69,3 +69,20 @@ def map_codes(value: Column, codes: Mapping, default=None) -> Column:
     for k, v in reversed(list(codes.items())):
         expr = F.when(value == F.lit(k), F.lit(v)).otherwise(expr)
     return expr
+
+
+def label_codes(df: DataFrame, column: Column, classes: Sequence | None = None) -> Column:
+    """Index of each value among the sorted classes (fitted from ``df`` when not given).
+
+    Values outside the classes become null.
+    """
+    levels = list(classes) if classes is not None else vocabulary(df, column)
+    return map_codes(column, {lv: i for i, lv in enumerate(levels)})
+
+
+def label_binarized(df: DataFrame, column: Column, classes: Sequence | None = None) -> Column:
+    """0/1 code of a two-class column: the larger class in sorted order is 1."""
+    levels = list(classes) if classes is not None else vocabulary(df, column)
+    if len(levels) != 2:
+        raise ValueError(f"expected two classes, found {len(levels)}: {levels[:5]}")
+    return label_codes(df, column, levels)

@@ -140,19 +140,33 @@ def facet_histogram(df: DataFrame, value: str, facets: Sequence[str], bins: int
                     "passengers"))
 
 
-def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 1000) -> DataFrame:
-    """Gaussian kernel density per group on an evenly spaced grid (Scott's rule).
-
-    Per group: ``h = s · n^(-1/5)`` with ``s`` the sample deviation; the grid runs
+def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 1000,
+                   bandwidth: str = "scott") -> DataFrame:
+    """Gaussian kernel density per group on an evenly spaced grid.
+
+    Bandwidth per group: Scott's rule ``h = s · n^(-1/5)`` with ``s`` the sample
+    deviation, or the normal reference rule ``h = 1.059 · min(s, IQR/1.349) ·
+    n^(-1/5)`` (``bandwidth='normal_reference'``, IQR from approximate
+    quartiles with rank error below 1/10000). The grid runs
     from ``min - range/2`` to ``max + range/2``. The sum over observations is
     first reduced to (group, distinct value, count), so the grid product costs
     ``points × distinct values`` per group rather than ``points × rows``.
     Groups with fewer than two values or zero spread get no rows.
     """
     stats = (df.groupBy(*by).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"),
-                                 F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-             .where((F.col("_n") >= 2) & (F.col("_s") > 0))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
+                                 F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+                                 F.percentile_approx(value, [0.25, 0.75], 10000).alias("_q"))
+             .where((F.col("_n") >= 2) & (F.col("_s") > 0)))
+    spread = F.col("_s")
+    scale = F.lit(1.0)
+    if bandwidth == "normal_reference":
+        iqr = (F.col("_q")[1] - F.col("_q")[0]) / 1.349
+        spread = F.when(iqr > 0, F.least(F.col("_s"), iqr)).otherwise(F.col("_s"))
+        scale = F.lit(1.059)
+    elif bandwidth != "scott":
+        raise ValueError("bandwidth must be 'scott' or 'normal_reference'")
+    stats = stats.withColumn("_h", scale * spread * F.pow(F.col("_n").cast("double"),
+                                                          F.lit(-0.2)))
     grid = stats.select(*by, "_lo", "_hi", "_h", "_n",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     step = (F.col("_hi") - F.col("_lo")) * 2.0 / F.lit(float(points - 1))

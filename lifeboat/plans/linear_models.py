@@ -200,3 +200,17 @@ def logit_deviance_residuals(spark: SparkSession, root: str) -> DataFrame:
     q = F.when(F.col("survived") == 1, p).otherwise(F.lit(1.0) - p)
     return design.select("passenger_id", "survived", p.alias("fitted"),
                          (F.signum(y - p) * F.sqrt(F.lit(-2.0) * F.log(q))).alias("residual"))
+
+
+def logit_probability_density(spark: SparkSession, root: str, points: int = 1000) -> DataFrame:
+    """Density of the fitted survival probabilities of the complete-case logit, by outcome.
+
+    Gaussian kernel density with the normal reference bandwidth on a grid from
+    ``min - range/2`` to ``max + range/2`` of each outcome's fitted probabilities:
+    the table behind the plot of predicted probabilities for survivors and others.
+    """
+    from ..operators.profile import kernel_density
+
+    fitted = logit_deviance_residuals(spark, root).select("survived", "fitted")
+    return kernel_density(fitted, "fitted", ["survived"], points=points,
+                          bandwidth="normal_reference")

@@ -130,3 +130,19 @@ def test_logistic_grid_laws(spark, sf_dir):
     assert len(none) == 1
     assert max(r["mean_accuracy"] for r in rows) >= 0.72
     assert min(r["rank"] for r in rows) == 1
+
+
+def test_probability_density_matches_numpy(spark, sf_dir):
+    dens = lm.logit_probability_density(spark, sf_dir, points=200).toPandas()
+    fitted = lm.logit_deviance_residuals(spark, sf_dir).toPandas()
+    for label, grp in dens.groupby("survived"):
+        p = fitted.loc[fitted.survived == label, "fitted"].to_numpy()
+        sd = p.std(ddof=1)
+        q1, q3 = np.quantile(p, [0.25, 0.75])
+        h = 1.059 * min(sd, (q3 - q1) / 1.349) * len(p) ** -0.2
+        for _, row in grp.sample(5, random_state=0).iterrows():
+            expect = np.exp(-((row["fitted"] - p) / h) ** 2 / 2).mean() / (h * math.sqrt(2 * math.pi))
+            assert abs(row["density"] - expect) <= 1e-3 * max(1.0, expect)
+        xs = grp.sort_values("point")["fitted"].to_numpy()
+        ys = grp.sort_values("point")["density"].to_numpy()
+        assert abs(np.trapezoid(ys, xs) - 1.0) < 0.02

@@ -61,3 +61,19 @@ def test_auc_with_ties(spark):
     neg = [s for y, s in rows if y == 0]
     expect = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert abs(metrics.roc_auc(df, "y", "s").first()["auc"] - expect) < 1e-12
+
+
+def test_label_encoders(spark):
+    import pytest
+
+    from lifeboat.operators import encode
+    # Made-up values for the test, including an unseen level and a null.
+    df = spark.createDataFrame([("male",), ("female",), ("female",), (None,)], "sex string")
+    codes = [r[0] for r in df.select(encode.label_codes(df, F.col("sex"))).collect()]
+    assert codes == [1, 0, 0, None]
+    other = spark.createDataFrame([("x",)], "sex string")
+    assert other.select(encode.label_codes(df, F.col("sex"), ["female", "male"])).first()[0] is None
+    assert [r[0] for r in df.select(encode.label_binarized(df, F.col("sex"))).collect()][:2] == [1, 0]
+    three = spark.createDataFrame([("a",), ("b",), ("c",)], "v string")
+    with pytest.raises(ValueError):
+        encode.label_binarized(three, F.col("v"))
