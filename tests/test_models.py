@@ -141,3 +141,15 @@ def test_tree_grid_search_laws(spark, sf_dir):
     for crit in ("gini", "entropy"):
         for leaf in range(1, 11):
             assert by_key[(crit, "best", 1, 2, leaf)] == by_key[(crit, "best", 1, 3, leaf)]
+
+
+def test_step_model_search_laws(spark, sf_dir):
+    perceptron = step_models.perceptron_grid_search(spark, sf_dir).collect()
+    assert len(perceptron) == 96
+    assert max(r["mean_accuracy"] for r in perceptron) >= 0.62
+    sgd = step_models.sgd_grid_search(spark, sf_dir).collect()
+    assert len(sgd) == 3168
+    assert max(r["mean_accuracy"] for r in sgd) >= 0.70
+    for rows in (perceptron, sgd):
+        assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
+        assert min(r["rank"] for r in rows) == 1
