@@ -153,3 +153,15 @@ def test_step_model_search_laws(spark, sf_dir):
     for rows in (perceptron, sgd):
         assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
         assert min(r["rank"] for r in rows) == 1
+
+
+def test_dropout_network_validation(spark, sf_dir, tmp_path):
+    from lifeboat.plans import networks
+
+    out = str(tmp_path)
+    scored = networks.dropout_network_job(spark, sf_dir, out_dir=out)
+    acc = {r["split"]: r["accuracy"] for r in spark.read.parquet(f"{out}/dropout_accuracy").collect()}
+    assert acc["valid"] >= 0.70
+    cost = spark.read.parquet(f"{out}/dropout_cost").orderBy("epoch").collect()
+    assert [r["epoch"] for r in cost] == list(range(5, 3001, 5))
+    assert scored.count() == spark.read.parquet(f"{sf_dir}/score_passengers.parquet").count()
