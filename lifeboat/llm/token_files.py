@@ -31,8 +31,19 @@ from .pieces import PieceTable
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 
-# White space of ASCII, at which these vocabularies always cut.
-CHUNKS = re.compile(r"[^\t-\r ]+")
+# These vocabularies always cut at ASCII white space, and between a letter and a comma or full stop.
+# Only letters up to U+00FF count here: some others turn into a letter and a mark when normalised.
+CHUNKS = re.compile(r"[^\W\d_]*[a-zà-öø-ÿ](?=[.,\t-\r ])|[^\t-\r ]+")
+
+# Chunks that are a single word to the vocabulary, whose last token alone ends in </w>.
+WORD = re.compile(r"[a-zà-öø-ÿ]+")
+
+
+def chunks_of(text: str) -> list[str]:
+    """Pieces of a text that are encoded apart; capitals A-Z, which the vocabulary folds, are folded first."""
+    if "<|" not in text:  # a special token's string is told apart by its case
+        text = text.encode("utf-8", "replace").lower().decode()
+    return CHUNKS.findall(text)
 
 
 @functools.lru_cache(maxsize=2)
@@ -49,16 +60,32 @@ def word_table(definition: str, special: bool = True) -> PieceTable:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = not special
 
+    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.empty(0, np.int32)]
-        sizes = []
-        for at in range(0, len(chunks), 20_000):
-            lists = [e.ids for e in tokenizer.encode_batch_fast(chunks[at:at + 20_000], add_special_tokens=False)]
-            sizes += map(len, lists)
-            found.append(np.array([i for ids in lists for i in ids], np.int32))
-        return np.concatenate(found), np.array(sizes, np.int64)
-
-    return PieceTable(CHUNKS.findall, encode)
+        """Single words are encoded as lines of many words and told apart by their last tokens."""
+        single = np.array([WORD.fullmatch(c) is not None for c in chunks], dtype=bool)
+        words = [c for c, one in zip(chunks, single) if one]
+        lines = [" ".join(words[at:at + 1_000]) for at in range(0, len(words), 1_000)]
+        others = [c for c, one in zip(chunks, single) if not one]
+        found, sizes = [np.empty(0, np.int32)], np.zeros(len(chunks), np.int64)
+        for at in range(0, len(lines), 20):
+            found += [np.array(e.ids, np.int32)
+                      for e in tokenizer.encode_batch_fast(lines[at:at + 20], add_special_tokens=False)]
+        of_words = np.concatenate(found)
+        sizes[single] = np.diff(np.flatnonzero(ends_word[of_words]), prepend=-1)
+        lists = []
+        for at in range(0, len(others), 20_000):
+            lists += [e.ids for e in tokenizer.encode_batch_fast(others[at:at + 20_000], add_special_tokens=False)]
+        sizes[~single] = [len(ids) for ids in lists]
+        ids = np.empty(int(sizes.sum()), np.int32)
+        of_single = np.repeat(single, sizes)
+        ids[of_single] = of_words
+        ids[~of_single] = [i for ids_ in lists for i in ids_]
+        return ids, sizes
+
+    return PieceTable(chunks_of, encode)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = END_ID,
