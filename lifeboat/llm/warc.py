@@ -24,6 +24,7 @@ MAGIC = b"WARC/1.0\r\n"
 END = "\r\n\r\n"
 BLOCK_BYTES = 32 << 20
 HEADER_BYTES = 1 << 16
+BROADCAST_ROWS = 200_000  # about 100 bytes each
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -45,10 +46,13 @@ def archive_records(pages: DataFrame, written_at: datetime.datetime, least_bytes
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    firsts = (rows.where(F.col("size") >= least_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("first_id")))
-    rows = rows.join(firsts, "digest", "left")
-    revisit = (F.col("size") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    found = scratch_path(pages.sparkSession, "shared-payloads")
+    (rows.where(F.col("size") >= least_bytes).groupBy("digest")
+     .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(found))
+    shared = pages.sparkSession.read.parquet(found)
+    # While few payloads are shared, the pages needn't be shuffled to learn which.
+    rows = rows.join(F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared, "digest", "left")
+    revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     kind = F.when(revisit, "revisit").otherwise("response")
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
