@@ -2,12 +2,11 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one final task, which is fine for ages (a few hundred distinct values) but not
-for a continuous column over billions of rows. :func:`exact_quantiles` finds
-the needed order statistics in three bounded passes instead:
-
-1. ``percentile_approx`` brackets each needed rank within ``n / accuracy`` rows;
-2. one aggregate counts the rows below each bracket and inside it;
-3. a top-k inside the bracket picks the exact order statistic.
+for a continuous column over billions of rows. :func:`exact_quantiles` brackets
+each needed order statistic with ``percentile_approx``, counts the rows at and
+between the ends of the bracket, and repeats inside the part that holds the rank.
+Each round leaves about ``2 / accuracy`` of the rows, or ends on a tied value, so
+three or four rounds settle any table. Only the last few rows are collected.
 
 Quantiles interpolate linearly between the order statistics at
 ``floor(p·(n-1))`` and ``ceil(p·(n-1))``, as in Spark's ``percentile``.
@@ -17,69 +16,86 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest bracket read by the final top-k; wider brackets fall back to the exact
-# percentile aggregate.
-MAX_BRACKET_ROWS = 2_000_000
+# So few rows of a bracket are sorted and read.
+LAST_ROWS = 1_000
+
+
+@dataclass
+class _Span:
+    """Values strictly between ``low`` and ``high``, with ``before`` rows below them."""
 
+    low: float | None
+    high: float | None
+    before: int
+    size: int
 
-def _order_statistics(values: DataFrame, ks: list[int], lo: float, hi: float, below: int
-                      ) -> dict[int, float]:
-    """The order statistics ``ks`` (all inside one bracket) from a single top-k."""
-    take = max(ks) - below + 1
-    rows = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            .orderBy("v").limit(take).collect())
-    return {k: float(rows[k - below]["v"]) for k in ks}
+    def holds(self) -> Column:
+        above = F.lit(True) if self.low is None else F.col("v") > self.low
+        return above if self.high is None else above & (F.col("v") < self.high)
+
+
+def order_statistics(values: DataFrame, ranks: Sequence[int], n: int, accuracy: int) -> dict[int, float]:
+    """The values ``v`` at 0-based ``ranks`` of ``n`` non-null rows."""
+    found: dict[int, float] = {}
+    spans = {k: _Span(None, None, 0, n) for k in ranks}
+    while spans:
+        for k in [k for k, span in spans.items() if span.size <= LAST_ROWS]:
+            span = spans.pop(k)
+            rows = values.where(span.holds()).orderBy("v").limit(LAST_ROWS).collect()
+            found[k] = float(rows[k - span.before]["v"])
+        if not spans:
+            break
+        brackets = []
+        for k, span in spans.items():
+            share = (k - span.before) / span.size
+            ends = [max(0.0, share - 1.0 / accuracy), min(1.0, share + 1.0 / accuracy)]
+            brackets.append(F.percentile_approx(F.when(span.holds(), F.col("v")), ends, accuracy).alias(f"q{k}"))
+        ends = values.agg(*brackets).first()
+        counts = []
+        for k, span in spans.items():
+            lo, hi = ends[f"q{k}"]
+            at = F.when(F.col("v") < lo, 0).when(F.col("v") == lo, 1).when(F.col("v") < hi, 2).when(
+                F.col("v") == hi, 3)
+            counts += [F.count_if(span.holds() & (at == i)).alias(f"c{k}_{i}") for i in range(4)]
+        counted = values.agg(*counts).first()
+        for k, span in list(spans.items()):
+            lo, hi = ends[f"q{k}"]
+            below, at_lo, between, at_hi = (counted[f"c{k}_{i}"] for i in range(4))
+            rank = k - span.before
+            if rank < below:
+                spans[k] = _Span(span.low, lo, span.before, below)
+            elif rank < below + at_lo:
+                found[k] = lo
+            elif rank < below + at_lo + between:
+                spans[k] = _Span(lo, hi, span.before + below + at_lo, between)
+            elif rank < below + at_lo + between + at_hi:
+                found[k] = hi
+            else:
+                passed = below + at_lo + between + at_hi
+                spans[k] = _Span(hi, span.high, span.before + passed, span.size - passed)
+            if k in found:
+                del spans[k]
+    return found
 
 
 def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
                     accuracy: int = 100_000) -> list[float | None]:
-    """Exact interpolated quantiles of the non-null values of ``column``.
-
-    Pass 1 gets the count and approximate brackets together, pass 2 counts the
-    rows below and inside each bracket, pass 3 is one top-k per needed rank.
-    """
+    """Exact interpolated quantiles of the non-null values of ``column``."""
     col = F.col(column) if isinstance(column, str) else column
     values = df.select(col.cast("double").alias("v")).where(F.col("v").isNotNull())
-    delta = 3.0 / accuracy
-    qs = []
-    for p in probs:
-        qs += [max(0.0, p - delta), min(1.0, p + delta)]
-    first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx("v", qs, accuracy).alias("q")).first()
-    n, bracket = first["n"], first["q"]
+    n = values.count()
     if n == 0:
         return [None for _ in probs]
-    plan = []
-    for p in probs:
-        pos = p * (n - 1)
-        k0 = int(math.floor(pos))
-        plan.append((k0, min(k0 + 1, n - 1), pos - k0))
-    aggs = []
-    for i, _ in enumerate(probs):
-        lo, hi = bracket[2 * i], bracket[2 * i + 1]
-        aggs += [F.count_if(F.col("v") < lo).alias(f"b{i}"),
-                 F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias(f"i{i}")]
-    counts = values.agg(*aggs).first()
-    stats: dict[int, float] = {}
-    fallback = set()
-    for i, (k0, k1, _) in enumerate(plan):
-        lo, hi = bracket[2 * i], bracket[2 * i + 1]
-        below, inside = counts[f"b{i}"], counts[f"i{i}"]
-        wanted = [k for k in dict.fromkeys((k0, k1)) if k not in stats]
-        inside_ok = [k for k in wanted if below <= k < below + inside]
-        if inside_ok and inside <= MAX_BRACKET_ROWS:
-            stats.update(_order_statistics(values, inside_ok, lo, hi, below))
-        fallback.update(k for k in wanted if k not in stats)
-    if fallback:
-        ks = sorted(fallback)
-        exact = values.agg(F.percentile("v", [k / (n - 1) if n > 1 else 0.0
-                                              for k in ks]).alias("q")).first()["q"]
-        stats.update(dict(zip(ks, exact)))
-    return [stats[k0] + frac * (stats[k1] - stats[k0]) for k0, k1, frac in plan]
+    places = [p * (n - 1) for p in probs]
+    ranks = {k for place in places for k in (math.floor(place), math.ceil(place))}
+    stats = order_statistics(values, sorted(ranks), n, accuracy)
+    return [stats[math.floor(place)] + (place - math.floor(place)) * (stats[math.ceil(place)] - stats[math.floor(place)])
+            for place in places]
 
 
 def exact_median(df: DataFrame, column: str | Column) -> float | None:

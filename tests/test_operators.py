@@ -16,6 +16,17 @@ def _frame(spark, n=3000, seed=3):
     return spark.createDataFrame(rows, "id long, g int, v double").repartition(7), rows
 
 
+def test_exact_quantiles_with_ties_and_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "LAST_ROWS", 5)
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    rng = np.random.default_rng(3)
+    tied = np.concatenate([np.zeros(400), np.full(300, 2.5), rng.integers(0, 4, 301)])
+    for values in (tied, rng.permutation(5_000) / 7, np.array([1.0]), np.array([1.0, 9.0])):
+        df = spark.createDataFrame([(float(v),) for v in values], "v double")
+        got = quantiles.exact_quantiles(df, "v", probs, accuracy=20)
+        assert np.allclose(got, np.quantile(values, probs))
+
+
 def test_exact_quantiles_match_numpy(spark):
     df, rows = _frame(spark)
     vals = np.array([r[2] for r in rows])
