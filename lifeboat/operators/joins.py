@@ -15,10 +15,12 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``small`` to ``big`` on ``keys``, broadcasting it only when its row count is checked.
 
-    The count runs on the (already aggregated) small side. Above the limit the
+    The count runs on the (already aggregated) small side, which is cached so that the
+    join doesn't compute it again. Above the limit the
     join is left to the planner, which shuffles both sides on the keys and lets
     adaptive execution split skewed partitions.
     """
+    small = small.persist()
     rows = small.count()
     side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, list(keys), how)
