@@ -48,7 +48,7 @@ FAMILY = {
 
 NAME = r"\p{Lu}[\p{L}'’-]+"
 ENTITY = "|".join([
-    r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     r"(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,}\"?",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]?\d)",
     r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
@@ -57,6 +57,10 @@ ENTITY = "|".join([
     rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? {NAME}(?: {NAME})?",
 ])
 
+# Every entity has one of these characters or a capitalised word before a capital. Few texts do,
+# and this is far quicker to search for than ENTITY.
+HINT = r"[0-9@=:]|\b[DFHMPSГД]\p{L}{1,9}\.? \p{Lu}"
+
 
 def _kind(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email")
@@ -197,7 +201,7 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the number of findings in ``n_replaced``."""
     spark, columns = docs.sparkSession, [c for c in docs.columns if c != "n_replaced"]
     pattern = F.lit(ENTITY)
-    entities = F.regexp_extract_all("text", pattern, F.lit(0))
+    entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", pattern, F.lit(0)))
     marked = docs.select(*columns, F.coalesce(entities, F.array()).alias("_found"))
     places = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"),
                          F.posexplode(entities).alias("_at", "entity")).distinct()
