@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import linear, split
+from ..session import scratch_path
 from .features import complete_case_rows
 from .linear_models import ORDINAL_FEATURES, ordinal_frames
 from ..sources.passengers import labelled
@@ -249,6 +250,7 @@ def svc_grid_search(spark: SparkSession, root: str, k: int = 5, seed: int = 0,
     """Tune kernel, C and gamma by five-fold accuracy, refit the winner, score passengers."""
     from ..sources.sinks import write_predictions, write_table
 
+    out_dir = out_dir or scratch_path(spark, "svc-grid-search")
     train, score = ordinal_frames(spark, root)
     folded = split.stratified_folds(train, "passenger_id", "survived", k, seed)
     data = linear.compress(folded, ORDINAL_FEATURES, "survived", keys=("fold",))
@@ -261,11 +263,10 @@ def svc_grid_search(spark: SparkSession, root: str, k: int = 5, seed: int = 0,
     machine = fit_kernel_svc(full, ORDINAL_FEATURES, fmap, c, weight="weight")
     out = decisions(score, machine, ["passenger_id"]).select(
         "passenger_id", (F.col("decision") > 0).cast("int").alias("survived"))
-    if out_dir:
-        write_table(spark.createDataFrame(rows, "kernel string, c double, gamma double, "
-                                                "mean_accuracy double"),
-                    f"{out_dir}/svc_candidates")
-        write_table(spark.createDataFrame([best], "kernel string, c double, gamma double, "
-                                                  "mean_accuracy double"), f"{out_dir}/svc_best")
-        write_predictions(out, f"{out_dir}/svc_predictions")
+    write_table(spark.createDataFrame(rows, "kernel string, c double, gamma double, "
+                                            "mean_accuracy double"),
+                f"{out_dir}/svc_candidates")
+    write_table(spark.createDataFrame([best], "kernel string, c double, gamma double, "
+                                              "mean_accuracy double"), f"{out_dir}/svc_best")
+    write_predictions(out, f"{out_dir}/svc_predictions")
     return out

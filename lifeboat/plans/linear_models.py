@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import linear, metrics, split
+from ..session import scratch_path
 from ..sources.passengers import labelled, scoring
 from ..sources.sinks import write_predictions, write_table
 from .features import (DESIGN_TERMS, ORDINAL_FEATURES, complete_case_rows, fit_ordinal,
@@ -43,15 +44,15 @@ def _coefficients_frame(spark: SparkSession, model: linear.LinearModel) -> DataF
 def logistic_regression_model(spark: SparkSession, root: str, out_dir: str | None = None,
                               c: float = 1.0) -> DataFrame:
     """L2 logistic regression (C = 1, intercept unpenalised) on the ordinal features."""
+    out_dir = out_dir or scratch_path(spark, "logistic-regression-model")
     train, score = ordinal_frames(spark, root)
     model = linear.fit_linear(_compressed(train), ORDINAL_FEATURES, "survived", "logistic",
                               c=c, l2=1.0, weight="weight")[0]
     prob = model.probability()
     out = score.select("passenger_id", prob.alias("probability"),
                        (prob > 0.5).cast("int").alias("survived"))
-    if out_dir:
-        write_table(_coefficients_frame(spark, model), f"{out_dir}/logistic_coefficients")
-        write_predictions(out, f"{out_dir}/logistic_predictions")
+    write_table(_coefficients_frame(spark, model), f"{out_dir}/logistic_coefficients")
+    write_predictions(out, f"{out_dir}/logistic_predictions")
     return out
 
 
@@ -180,15 +181,15 @@ def logit_summary(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
 def logit_inference_report(spark: SparkSession, root: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Estimates, standard errors, z, p-values and 95% intervals of the complete-case logit."""
+    out_dir = out_dir or scratch_path(spark, "logit-inference-report")
     table, stats = logit_summary(spark, root)
-    if out_dir:
-        write_table(table, f"{out_dir}/logit_coefficients")
-        write_table(spark.createDataFrame([stats]), f"{out_dir}/logit_fit")
-        write_table(logit_deviance_residuals(spark, root), f"{out_dir}/logit_residuals")
-        _, model = _logit_fit(spark, root)
-        score = complete_case_rows(scoring(spark, root), require_label=False)
-        write_predictions(score.select("passenger_id", (model.margin() > 0).cast("int")
-                                       .alias("survived")), f"{out_dir}/logit_predictions")
+    write_table(table, f"{out_dir}/logit_coefficients")
+    write_table(spark.createDataFrame([stats]), f"{out_dir}/logit_fit")
+    write_table(logit_deviance_residuals(spark, root), f"{out_dir}/logit_residuals")
+    _, model = _logit_fit(spark, root)
+    score = complete_case_rows(scoring(spark, root), require_label=False)
+    write_predictions(score.select("passenger_id", (model.margin() > 0).cast("int")
+                                   .alias("survived")), f"{out_dir}/logit_predictions")
     return table
 
 

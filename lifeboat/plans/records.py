@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import TITLE_PATTERN, norm_port, norm_sex
+from ..session import scratch_path
 from ..sources.passengers import labelled, nan_to_null
 from ..sources.sinks import write_table
 
@@ -50,11 +51,11 @@ def issue_counts(records: DataFrame) -> DataFrame:
 def validate_passenger_records(spark: SparkSession, root: str, out_dir: str | None = None
                                ) -> DataFrame:
     """Distinct labelled records, normalised, each with its sorted list of broken rules."""
+    out_dir = out_dir or scratch_path(spark, "validate-passenger-records")
     records = validated_records(labelled(spark, root))
-    if out_dir:
-        write_table(records, f"{out_dir}/clean_passengers")
-        write_table(issue_counts(spark.read.parquet(f"{out_dir}/clean_passengers")),
-                    f"{out_dir}/issue_counts")
+    write_table(records, f"{out_dir}/clean_passengers")
+    write_table(issue_counts(spark.read.parquet(f"{out_dir}/clean_passengers")),
+                f"{out_dir}/issue_counts")
     return records
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm_sex
 from ..operators.encode import vocabulary
+from ..session import scratch_path
 from ..sources.passengers import RUNS, read_table, scoring
 from ..sources.sinks import write_csv, write_predictions
 
@@ -75,13 +76,13 @@ GROUP BY 1, 2
 def majority_vote_ensemble(spark: SparkSession, root: str, out_dir: str | None = None
                            ) -> DataFrame:
     """One prediction per passenger: 1 when more than half of the runs predict 1."""
+    out_dir = out_dir or scratch_path(spark, "majority-vote-ensemble")
     runs = read_table(spark, root, RUNS)
     votes = (runs.groupBy("passenger_id")
              .agg(F.count(F.lit(1)).cast("long").alias("votes"),
                   F.count_if(F.col("survived") == 1).cast("long").alias("positive_votes"))
              .withColumn("survived", (F.col("positive_votes") * 2 > F.col("votes")).cast("int")))
-    if out_dir:
-        write_predictions(votes, f"{out_dir}/majority_vote")
+    write_predictions(votes, f"{out_dir}/majority_vote")
     return votes
 
 
@@ -96,11 +97,11 @@ FROM model_outputs GROUP BY passenger_id
 def scored_table_export(spark: SparkSession, root: str, run_name: str = DEFAULT_RUN,
                         out_dir: str | None = None) -> DataFrame:
     """Every scoring record with the chosen run's prediction attached (null if absent)."""
+    out_dir = out_dir or scratch_path(spark, "scored-table-export")
     runs = (read_table(spark, root, RUNS).where(F.col("run_name") == run_name)
             .select("passenger_id", "survived"))
     scored = scoring(spark, root).join(runs, "passenger_id", "left")
-    if out_dir:
-        write_csv(scored.withColumnRenamed("survived", "Survived"), f"{out_dir}/scored_{run_name}")
+    write_csv(scored.withColumnRenamed("survived", "Survived"), f"{out_dir}/scored_{run_name}")
     return scored
 
 
@@ -115,11 +116,11 @@ LEFT JOIN (SELECT passenger_id, survived FROM model_outputs WHERE run_name = 'fo
 def gender_rule_submission(spark: SparkSession, root: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Baseline: female scoring passengers survive, everyone else does not."""
+    out_dir = out_dir or scratch_path(spark, "gender-rule-submission")
     rule = scoring(spark, root).select(
         "passenger_id", (norm_sex("sex") == "female").cast("int").alias("survived"))
     rule = rule.withColumn("survived", F.coalesce(F.col("survived"), F.lit(0)))
-    if out_dir:
-        write_predictions(rule, f"{out_dir}/gender_rule")
+    write_predictions(rule, f"{out_dir}/gender_rule")
     return rule
 
 

@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..session import checkpoint_root
 from ..sources import manifest
 
 MANIFEST_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def start_manifest_ingest(spark: SparkSession, source_dir: str, out_dir: str,
-                          checkpoint_dir: str | None = None, files_per_batch: int = 1
+                          checkpoint_dir: str, files_per_batch: int = 1
                           ) -> StreamingQuery:
-    """Process every file that has arrived in ``source_dir`` and stop (available-now trigger)."""
-    checkpoint = checkpoint_dir or f"{checkpoint_root(spark)}/manifest-ingest"
+    """Process every file that has arrived in ``source_dir`` and stop (available-now trigger).
+
+    ``checkpoint_dir`` belongs to one source and one ``out_dir``.
+    """
     stream = (spark.readStream.schema(MANIFEST_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
@@ -40,7 +41,7 @@ def start_manifest_ingest(spark: SparkSession, source_dir: str, out_dir: str,
         checked.unpersist()
 
     return (stream.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
@@ -54,7 +55,7 @@ def ingested_passengers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_manifest_ingest(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str | None = None, files_per_batch: int = 1
+                        checkpoint_dir: str, files_per_batch: int = 1
                         ) -> DataFrame:
     """Ingest everything that has arrived, then return the typed passenger table."""
     query = start_manifest_ingest(spark, source_dir, out_dir, checkpoint_dir, files_per_batch)

@@ -6,9 +6,9 @@ arbitrarily late and must still not count twice; that state lives in the
 RocksDB state store, one small key per passenger, and is checkpointed with the
 query's progress. Per-voyage counts are a streaming aggregate (partial
 aggregation happens before the shuffle, so a voyage holding a large share of
-the rows costs one state row). Every micro-batch writes a complete snapshot
-into its own folder, so a rerun batch replaces its own output and readers take
-the newest finished snapshot.
+the rows costs one state row). Every micro-batch writes the voyages it changed
+into its own folder, so a rerun batch replaces its own output; readers take each
+voyage from the newest batch that holds it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..session import checkpoint_root
+from ..session import DEFAULT_CONF
 
 TRAIN_SCHEMA = ("passenger_id bigint, voyage_id bigint, survived int, pclass int, name string, "
                 "sex string, age double, sibsp int, parch int, ticket string, fare double, "
@@ -26,6 +26,8 @@ TRAIN_SCHEMA = ("passenger_id bigint, voyage_id bigint, survived int, pclass int
 RESULT_COLUMNS = ["voyage_id", "passengers", "survivors", "survival_rate", "first_recorded",
                   "last_recorded"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def voyage_counts(records: DataFrame) -> DataFrame:
     """Per-voyage distinct passengers, survivors, survival rate and first/last record time."""
@@ -38,52 +40,36 @@ def voyage_counts(records: DataFrame) -> DataFrame:
 
 
 def start_voyage_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str | None = None, files_per_batch: int = 1
+                        checkpoint_dir: str, files_per_batch: int = 1
                         ) -> StreamingQuery:
-    """Process every file that has arrived in ``source_dir`` and stop (available-now trigger)."""
-    checkpoint = checkpoint_dir or f"{checkpoint_root(spark)}/voyage-counts"
+    """Process every file that has arrived in ``source_dir`` and stop (available-now trigger).
+
+    ``checkpoint_dir`` belongs to one source and one ``out_dir``.
+    """
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
     stream = (spark.readStream.schema(TRAIN_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        snapshot = batch.withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
-        snapshot.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/snapshots/batch_id={batch_id:012d}")
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id:012d}")
 
-    return (voyage_counts(stream).writeStream.outputMode("complete")
-            .foreachBatch(write_snapshot).option("checkpointLocation", checkpoint)
+    return (voyage_counts(stream).writeStream.outputMode("update")
+            .foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
-def finished_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folder names of ``folder`` holding a committed write (a ``_SUCCESS`` marker).
-
-    Listing goes through the session's Hadoop file system, so it works on any
-    storage the cluster reads.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = []
-    for status in fs.listStatus(path):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            names.append(status.getPath().getName())
-    return sorted(names)
-
-
 def latest_voyage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest finished snapshot of the running counts."""
-    done = finished_folders(spark, f"{out_dir}/snapshots")
-    if not done:
-        raise FileNotFoundError(f"no finished snapshot under {out_dir}/snapshots")
-    return spark.read.parquet(f"{out_dir}/snapshots/{done[-1]}").select(*RESULT_COLUMNS)
+    """The newest counts of every voyage."""
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    counts = F.struct("passengers", "survivors", "first_recorded", "last_recorded")
+    newest = changes.groupBy("voyage_id").agg(F.max_by(counts, "batch_id").alias("c"))
+    return (newest.select("voyage_id", "c.*")
+            .withColumn("survival_rate", F.col("survivors") / F.col("passengers"))
+            .select(*RESULT_COLUMNS))
 
 
 def run_voyage_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                      checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream over everything that has arrived, then return the latest counts."""
     query = start_voyage_counts(spark, source_dir, out_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()

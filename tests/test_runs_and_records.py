@@ -76,3 +76,17 @@ def test_issue_counts_written(spark, small_dir, tmp_path):
     assert set(counts) == set(rc.RULES)
     from pyspark.sql import functions as F
     assert counts["age"] == records.where(F.array_contains("issues", "age")).count()
+
+
+def test_predictions_are_written_without_a_given_folder(spark, small_dir, monkeypatch):
+    made = []
+
+    def remember(session, purpose):
+        made.append(session_scratch(session, purpose))
+        return made[-1]
+
+    session_scratch = rn.scratch_path
+    monkeypatch.setattr(rn, "scratch_path", remember)
+    expected = {(r.passenger_id, r.survived) for r in rn.gender_rule_submission(spark, small_dir).collect()}
+    written = spark.read.option("header", True).csv(f"{made[0]}/gender_rule").collect()
+    assert {(int(r.PassengerId), int(r.Survived)) for r in written} == expected
