@@ -31,19 +31,21 @@ from .pieces import PieceTable
 END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 
-# These vocabularies always cut at ASCII white space, and between a letter and a comma or full stop.
-# Only letters up to U+00FF count here: some others turn into a letter and a mark when normalised.
-CHUNKS = re.compile(r"[^\W\d_]*[a-zà-öø-ÿ](?=[.,\t-\r ])|[^\t-\r ]+")
+# These vocabularies always cut at ASCII white space, and between a letter or digit and a comma or
+# full stop. Only letters up to U+00FF count here: some others turn into a letter and a mark when
+# normalised. In UTF-8 those above ASCII have two bytes.
+STOPS = re.compile(rb"[.,](?:(?<=[a-z0-9].)|(?<=\xc3[\xa0-\xb6\xb8-\xbf].))")
 
 # Chunks that are a single word to the vocabulary, whose last token alone ends in </w>.
 WORD = re.compile(r"[a-zà-öø-ÿ]+")
 
 
-def chunks_of(text: str) -> list[str]:
-    """Pieces of a text that are encoded apart; capitals A-Z, which the vocabulary folds, are folded first."""
-    if "<|" not in text:  # a special token's string is told apart by its case
-        text = text.encode("utf-8", "replace").lower().decode()
-    return CHUNKS.findall(text)
+def chunks_of(text: str) -> list[bytes]:
+    """UTF-8 pieces of a text that are encoded apart; capitals A-Z, which the vocabulary folds, are folded first."""
+    data = text.encode("utf-8", "replace")
+    if b"<|" not in data:  # a special token's string is told apart by its case
+        data = data.lower()
+    return STOPS.sub(rb" \g<0>", data).split()
 
 
 @functools.lru_cache(maxsize=2)
@@ -63,8 +65,9 @@ def word_table(definition: str, special: bool = True) -> PieceTable:
     ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Single words are encoded as lines of many words and told apart by their last tokens."""
+        chunks = [piece.decode() for piece in pieces]
         single = np.array([WORD.fullmatch(c) is not None for c in chunks], dtype=bool)
         words = [c for c, one in zip(chunks, single) if one]
         lines = [" ".join(words[at:at + 1_000]) for at in range(0, len(words), 1_000)]
