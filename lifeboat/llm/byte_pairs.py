@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
 from .pieces import PieceTable
 from .spans import ragged_take
 
@@ -37,6 +38,7 @@ WORDS = regex.compile(
 
 SHORT_WORD = 48  # bytes; longer words merge all places of the smallest rank in one pass
 NO_RANK = np.int32(2**31 - 1)
+DECODED_IDS = 250_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -175,13 +177,21 @@ class BytePairs:
         return ids, per_unit
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Texts of lists of ids; bytes that aren't UTF-8 become replacement characters."""
+        """Texts of lists of ids; bytes that aren't UTF-8 become replacement characters.
+
+        Works on ``DECODED_IDS`` ids at a time, or on one longer list.
+        """
         flat = ids.flatten().to_numpy(zero_copy_only=False)
-        sizes = np.array(ids.value_lengths().fill_null(0), np.int64)
-        data, ends = ragged_take(self.token_bytes, self.token_offsets, flat.astype(np.int64))
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        raw = data.tobytes()
-        return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+        starts = np.concatenate([[0], np.cumsum(np.array(ids.value_lengths().fill_null(0), np.int64))])
+        texts: list[str] = []
+        while len(texts) < len(ids):
+            row = len(texts)
+            end = max(row + 1, int(np.searchsorted(starts, starts[row] + DECODED_IDS, side="right")) - 1)
+            data, ends = ragged_take(self.token_bytes, self.token_offsets, flat[starts[row]:starts[end]].astype(np.int64))
+            bounds = np.concatenate([[0], ends])[starts[row:end + 1] - starts[row]]
+            raw = data.tobytes()
+            texts += [raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]
+        return pa.array(texts, pa.string())
 
 
 @functools.lru_cache(maxsize=2)
@@ -198,6 +208,8 @@ def read_definition(path: str) -> str:
 def encode(text: Column, definition: str) -> Column:
     """Token ids, an array of ints, of a text column under a vocabulary definition."""
 
+    bound_batches()
+
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -209,6 +221,8 @@ def encode(text: Column, definition: str) -> Column:
 def decode(ids: Column, definition: str) -> Column:
     """Text of a column of token ids."""
 
+    bound_batches()
+
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import bound_batches
+
 UNDETERMINED = "und"
 SAMPLES = 200
 SAMPLE_CHARS = 400
@@ -83,6 +85,7 @@ def _decide(text: str | None, compressors: list) -> tuple[str, float]:
 def language(text: Column, contents: dict[str, bytes], min_margin: float = MIN_MARGIN) -> Column:
     """Struct of ``lang_pred``, ``score`` and ``reliable`` of a text column."""
     frozen = tuple(sorted(contents.items()))
+    bound_batches()
 
     @F.arrow_udf("lang_pred string, score double, reliable boolean")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

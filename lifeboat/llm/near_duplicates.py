@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .batches import bound_batches
 from .components import connected_components
 from .spans import WordSlice, mix, run_hashes, word_slices
 
@@ -88,6 +89,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                         pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values.view(np.int64).ravel())),
                 })
 
+    bound_batches()
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, class long, signature array<long>")
 

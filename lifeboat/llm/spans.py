@@ -3,7 +3,7 @@
 An Arrow string column is one UTF-8 buffer plus row offsets, so words of all rows of a
 batch are found, hashed and combined into n-grams with whole-array operations. Hashes are
 polynomials modulo 2^64, read off prefix sums, with a finalising mix. A batch is walked in
-slices of about a megabyte, which bounds the memory of a task whatever the batch holds.
+slices of a quarter of a megabyte, which bounds the memory of a task whatever the batch holds.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # Odd multipliers of the polynomials over bytes and over words, and of the final mix.
 BYTE_BASE = 0x9E3779B97F4A7C15

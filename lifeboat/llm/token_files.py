@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .batches import bound_batches
 from .byte_pairs import read_definition
 from .pieces import PieceTable
 
@@ -112,6 +113,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                 })
                 row, before = row + len(ids), before + int(starts[-1])
 
+    bound_batches()
     order = ["doc_id", "_tie"]
     ranged = (docs.select(F.col("doc_id").cast("long"), "text").withColumn("_tie", F.xxhash64("text"))
               .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
