@@ -158,18 +158,17 @@ def _evaluate(df: DataFrame, features: Sequence[str], label: str, weight: str |
     return out
 
 
-def _penalty(beta: np.ndarray, l2: float, l1: float) -> float:
+def _penalty(beta: np.ndarray, l2: float | np.ndarray, l1: float) -> float:
     w = beta[1:]
-    return 0.5 * l2 * float(w @ w) + l1 * float(np.abs(w).sum())
+    return 0.5 * float((l2 * w) @ w) + l1 * float(np.abs(w).sum())
 
 
-def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l2: float,
-                      l1: float, mu: float = 1e-12) -> np.ndarray:
+def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray,
+                      l2: float | np.ndarray, l1: float, mu: float = 1e-12) -> np.ndarray:
     d = len(beta)
-    pen = np.ones(d)
-    pen[0] = 0.0
-    g = grad + l2 * pen * beta
-    h = hess + np.diag(l2 * pen) + np.eye(d) * mu
+    pen = np.concatenate([[0.0], np.broadcast_to(l2, d - 1)])
+    g = grad + pen * beta
+    h = hess + np.diag(pen) + np.eye(d) * mu
     if l1 == 0.0:
         try:
             return -np.linalg.solve(h, g)
@@ -197,14 +196,15 @@ def _newton_direction(beta: np.ndarray, grad: np.ndarray, hess: np.ndarray, l2:
 
 
 def fit_linear(df: DataFrame, features: Sequence[str], label: str, loss: str = "logistic",
-               c: float = 1.0, l2: float = 1.0, l1: float = 0.0, weight: str | None = None,
+               c: float = 1.0, l2: float | np.ndarray = 1.0, l1: float = 0.0, weight: str | None = None,
                row_filters: Sequence[Column] | None = None, max_iter: int = 100,
                tol: float = 1e-10, feature_map=None, map_dim: int | None = None,
                l2s: Sequence[float] | None = None) -> list[LinearModel]:
     """Fit one model per row filter (one model on all rows by default).
 
     The loss of each row is multiplied by ``c`` and by the row's weight; ``l2``
-    and ``l1`` weigh the penalty on the coefficients (not the intercept). With a
+    (one value, or one per coefficient) and ``l1`` weigh the penalty on the
+    coefficients (not the intercept). With a
     ``feature_map`` (a picklable function of a rows × features array returning
     rows × ``map_dim``), the model is linear in the mapped features, which are
     computed inside each partition and never stored as columns. ``l2s`` gives

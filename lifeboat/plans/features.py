@@ -38,15 +38,19 @@ ORDINAL_FEATURES = ["pclass", "sex", "age", "fare", "embarked", "title", "is_alo
 KEYS = ["passenger_id", "split", "survived"]
 
 
-def _rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct rows of both tables with NaN as null and normalised sex and port."""
-    rows = both_tables(spark, root)
+def normalised_rows(rows: DataFrame) -> DataFrame:
+    """Passenger rows with NaN as null and normalised sex (``sex_n``) and port (``port``)."""
     port = norm_port("embarked")
     return (rows.withColumn("age", nan_to_null("age")).withColumn("fare", nan_to_null("fare"))
             .withColumn("sex_n", norm_sex("sex"))
             .withColumn("port", F.when(port != "", port)))
 
 
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct normalised rows of both tables."""
+    return normalised_rows(both_tables(spark, root))
+
+
 def _train(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 

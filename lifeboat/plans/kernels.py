@@ -22,7 +22,8 @@ from ..operators import linear, split
 from ..session import scratch_path
 from .features import complete_case_rows
 from .linear_models import ORDINAL_FEATURES, ordinal_frames
-from ..sources.passengers import labelled
+from ..sources.passengers import labelled, scoring
+from ..sources.sinks import write_predictions, write_table
 
 RFF_DIM = 400
 SEED = 0
@@ -82,6 +83,24 @@ class Identity:
         return x
 
 
+@dataclass
+class Scaled:
+    """A feature map with each output divided by a constant.
+
+    Dividing the L2 weight of each output by the square of its constant gives the same
+    machine, fitted on numbers of similar size.
+    """
+    feature_map: object
+    scale: np.ndarray
+
+    @property
+    def dim(self) -> int:
+        return self.feature_map.dim
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return self.feature_map(x) / self.scale
+
+
 @dataclass
 class KernelMachine:
     features: list[str]
@@ -93,9 +112,9 @@ class KernelMachine:
 
 
 def fit_kernel_svc(train: DataFrame, features: list[str], feature_map, c: float = 1.0,
-                   weight: str | None = None) -> KernelMachine:
+                   weight: str | None = None, l2: float | np.ndarray = 1.0) -> KernelMachine:
     """Hinge-loss machine ½||w||² + C·Σ hinge in the mapped feature space."""
-    model = linear.fit_linear(train, features, "survived", "smooth_hinge", c=c, l2=1.0,
+    model = linear.fit_linear(train, features, "survived", "smooth_hinge", c=c, l2=l2,
                               weight=weight, feature_map=feature_map, map_dim=feature_map.dim,
                               max_iter=200, tol=1e-9)[0]
     return KernelMachine(list(features), feature_map, model)
@@ -179,6 +198,36 @@ def kernel_svm_surface_job(spark: SparkSession, root: str, seed: int = 0) -> Dat
     return out
 
 
+CUBIC_TERMS = ["age", "male"]
+
+
+def cubic_machine(design: DataFrame) -> KernelMachine:
+    """Machine with the kernel (3 · x·z)³ on age and sex of complete-case rows."""
+    data = linear.compress(design, CUBIC_TERMS, "survived")
+    cubic = CubicPolynomial(len(CUBIC_TERMS), SURFACE_GAMMA)
+    largest = data.agg(*[F.max(F.abs(t)) for t in CUBIC_TERMS]).first()
+    scale = cubic(np.array([[v or 1.0 for v in largest]]))[0]
+    return fit_kernel_svc(data, CUBIC_TERMS, Scaled(cubic, scale), 1.0, weight="weight",
+                          l2=1.0 / scale ** 2)
+
+
+def polynomial_svm_submission(spark: SparkSession, root: str, seed: int = 0,
+                              out_dir: str | None = None) -> DataFrame:
+    """Predict survival of every complete scoring passenger by a cubic machine on age and sex.
+
+    Trains on the first 90% of the complete labelled rows in seeded hash order.
+    """
+    out_dir = out_dir or scratch_path(spark, "polynomial-svm-submission")
+    design = complete_case_rows(labelled(spark, root))
+    rows = split.exact_fraction_split(design, "passenger_id", 0.9, seed)
+    machine = cubic_machine(rows.where(F.col("split") == "train"))
+    score = complete_case_rows(scoring(spark, root), require_label=False)
+    out = decisions(score, machine, ["passenger_id"]).select(
+        "passenger_id", (F.col("decision") > 0).cast("int").alias("survived"))
+    write_predictions(out, f"{out_dir}/polynomial_svm_predictions")
+    return out
+
+
 SEARCH_VALUES = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 SEARCH_RFF_DIM = 100
 
@@ -248,8 +297,6 @@ def svc_candidates(data: DataFrame, k: int, parallelism: int = 4) -> list[tuple]
 def svc_grid_search(spark: SparkSession, root: str, k: int = 5, seed: int = 0,
                     out_dir: str | None = None) -> DataFrame:
     """Tune kernel, C and gamma by five-fold accuracy, refit the winner, score passengers."""
-    from ..sources.sinks import write_predictions, write_table
-
     out_dir = out_dir or scratch_path(spark, "svc-grid-search")
     train, score = ordinal_frames(spark, root)
     folded = split.stratified_folds(train, "passenger_id", "survived", k, seed)

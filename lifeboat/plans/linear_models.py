@@ -81,8 +81,8 @@ def _held_out_probability(models: list[linear.LinearModel]):
     return expr
 
 
-def cross_validated_metrics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Per-fold accuracy, AUC, log loss and squared error of L2 logistic regression.
+def held_out_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Distinct labelled features with a ``weight`` and ``p``, scored by the other folds' model.
 
     Folds: within each label, the n-th passenger by passenger_id gets fold n mod k.
     """
@@ -90,7 +90,12 @@ def cross_validated_metrics(spark: SparkSession, root: str, k: int = 5) -> DataF
     folded = split.ordered_folds(train, "passenger_id", "survived", k)
     data = _compressed(folded, keys=("fold",))
     models = _fold_models(data, k, "logistic", 1.0, 1.0, 0.0)
-    scored = data.withColumn("p", _held_out_probability(models))
+    return data.withColumn("p", _held_out_probability(models))
+
+
+def cross_validated_metrics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per-fold accuracy, AUC, log loss and squared error of L2 logistic regression."""
+    scored = held_out_scores(spark, root, k)
     point = metrics.pointwise_metrics(scored, "survived", "p", by=["fold"], weight="weight")
     auc = metrics.roc_auc(scored, "survived", "p", by=["fold"], weight="weight")
     return (point.join(auc, "fold")
@@ -98,6 +103,35 @@ def cross_validated_metrics(spark: SparkSession, root: str, k: int = 5) -> DataF
                     "log_loss", "mse"))
 
 
+CUTOFF_PERCENTS = list(range(10, 95, 5))
+
+
+def cutoff_report(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome counts and rates of held-out probabilities at each cutoff.
+
+    The table behind the ROC and precision-recall curves. A passenger counts as a predicted
+    survivor when the probability is strictly above the cutoff; a ratio without cases is null.
+    """
+    percent = F.explode(F.array(*map(F.lit, CUTOFF_PERCENTS))).alias("cutoff_percent")
+    cases = held_out_scores(spark, root).select("survived", "p", "weight", percent)
+    said, was = F.col("p") > F.col("cutoff_percent") / 100, F.col("survived") == 1
+
+    def count(condition):
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0)).cast("long")
+
+    counts = cases.groupBy("cutoff_percent").agg(
+        count(said & was).alias("true_positives"), count(said & ~was).alias("false_positives"),
+        count(~said & ~was).alias("true_negatives"), count(~said & was).alias("false_negatives"))
+    tp, fp, tn, fn = (F.col(c) for c in counts.columns[1:])
+
+    def ratio(part, whole):
+        return F.when(whole > 0, part / whole)
+
+    return counts.select("*", ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + fn).alias("recall"),
+                         ratio(fp, fp + tn).alias("false_positive_rate"),
+                         ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 LOGISTIC_PENALTIES = {"l1": (0.0, 1.0), "l2": (1.0, 0.0), "elasticnet": (0.5, 0.5),
                       "none": (0.0, 0.0)}
 LOGISTIC_CS = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
