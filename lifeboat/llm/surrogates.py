@@ -47,8 +47,16 @@ FAMILY = {
 }
 
 NAME = r"\p{Lu}[\p{L}'’-]+"
+# Scripts without blanks between words, where an e-mail address may follow the text directly.
+# Ranges (Thai and Lao, Burmese, Khmer, kana, Han) are far quicker to match than names of scripts.
+UNSPACED = (r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}"
+            r"\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}")
+LOCAL = rf"[A-Za-z0-9._%+\-[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]"
+DOMAIN = r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Marks before an address may be markup, as in _a@b.org_, and stay in place.
+MARKS = r"^[._%+-]+(?=[^@])"
 ENTITY = "|".join([
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    rf"(?:(?<!{LOCAL}){LOCAL}++|(?<![{UNSPACED}])[{UNSPACED}]++)@{DOMAIN}",
     r"(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,}\"?",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]?\d)",
     r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
@@ -83,7 +91,7 @@ def canonical(kind: Column, entity: Column) -> Column:
     return (F.when(kind == "phone", F.right(_digits(entity), F.lit(10)))
             .when(kind == "card", _digits(entity)).when(kind == "secret", _secret(entity))
             .when(kind == "name", F.lower(F.regexp_replace(entity, r"^(\S+?)\.? ", "$1 ")))
-            .otherwise(F.lower(entity)))
+            .when(kind == "email", F.lower(F.regexp_replace(entity, MARKS, ""))).otherwise(F.lower(entity)))
 
 
 def _number(digest: Column, at: int | Column, modulus: int) -> Column:
@@ -105,8 +113,8 @@ def _redraw(text: Column, digest: Column) -> Column:
 
     def other(char: Column, i: Column) -> Column:
         letter = F.char((_number(digest, i, 26 * 6) % letters) + F.when(char.rlike("[A-Z]"), 65).otherwise(97))
-        return F.when(char.rlike("[0-9]"), _number(digest, i, 10).cast("string")).when(
-            char.rlike("[A-Za-z]"), letter).otherwise(char)
+        return F.when(char.rlike(r"\p{N}"), _number(digest, i, 10).cast("string")).when(
+            char.rlike(r"[\p{L}\p{M}]"), letter).otherwise(char)
 
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
@@ -170,6 +178,7 @@ def restore(kind: Column, entity: Column, surrogate: Column) -> Column:
     laid_out = F.array_join(F.transform(chars, lambda char, i: F.when(char.rlike("[0-9]"), F.substring(
         digits, F.length(_digits(F.substring(entity, F.lit(1), i + 1))), F.lit(1))).otherwise(char)), "")
     return (F.when(kind.isin("phone", "card"), laid_out)
+            .when(kind == "email", F.concat(F.regexp_extract(entity, MARKS, 0), surrogate))
             .when(kind == "secret", F.replace(entity, _secret(entity), surrogate))
             .when(kind == "name", F.concat_ws(" ", F.substring_index(entity, " ", 1), surrogate)).otherwise(surrogate))
 

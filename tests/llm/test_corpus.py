@@ -102,6 +102,18 @@ def test_surrogates(spark):
     assert rows[4].text.startswith("Mrs. ") and "84.244" not in rows[4].text
 
 
+def test_addresses_are_replaced_whole(spark):
+    # All addresses are made up for the test.
+    local = ["bob", "_bob", "-bob", "+bob", ".bob", "%bob", "müller", "élan.ö", "иван", "李明"]
+    texts = [f"to {name}@x.org_ now" for name in local] + ["写信给bob@x.org。"]
+    rows = surrogates.replace_entities(table(spark, enumerate(texts)), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * len(texts)
+    new = [r.text.removeprefix("to ").split("@")[0] for r in rows]
+    assert new[1:6] == [mark + new[0] for mark in "_-+.%"] and new[0] != "bob"
+    assert all(name.replace(".", "").isascii() and len(name) == len(old) for name, old in zip(new[6:10], local[6:]))
+    assert new[10] == "写信给" + new[0]
+
+
 def test_surrogates_stay_distinct(spark):
     # Many lone family names, so that first draws collide.
     found = spark.createDataFrame([("name", f"mr. name{i}") for i in range(200)], "kind string, known string")
