@@ -8,7 +8,8 @@ names keep the form of address, the gender it tells and the script.
 An entity is known by its canonical form, so that ``(619) 555-0053`` and ``+1 619 555 0053``
 stay the same person, in all documents. The canonical forms of a corpus are listed once;
 surrogates that two of them share, or that are themselves found in the corpus, are drawn
-again until all are distinct. The same key gives the same surrogates for the same corpus.
+again until all are distinct. A family name is an entity of its own, so ``Mr John Jones``,
+``Mr Jones`` and ``Dr Jones`` keep one surname. The same key gives the same surrogates for the same corpus.
 
 Everything is a DataFrame expression. Only documents with a finding are shuffled. A null text
 stays null. Rows are told apart by doc_id and text.
@@ -16,7 +17,7 @@ stays null. Rows are told apart by doc_id and text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -100,10 +101,6 @@ def _number(digest: Column, at: int | Column, modulus: int) -> Column:
     return F.conv(F.substring(digest, F.pmod(at * 5, F.lit(122)) + 1, F.lit(6)), 16, 10).cast("long") % modulus
 
 
-def _pick(names: list[str], digest: Column, at: int) -> Column:
-    return F.element_at(F.array(*map(F.lit, names)), (_number(digest, at, len(names)) + 1).cast("int"))
-
-
 def _redraw(text: Column, digest: Column) -> Column:
     """``text`` with other letters and digits from the digest in the places of its own.
 
@@ -129,27 +126,42 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(10 - total % 10, F.lit(10)).cast("string")
 
 
-def _name_surrogate(known: Column, digest: Column, key: str, attempt: Column) -> Column:
-    """Surrogate of a canonical name ``title [given] family``, without the title."""
-    title = lambda titles: known.rlike(f"^(?:{'|'.join(t.lower() for t in titles)}) ")
-    family = F.sha2(F.concat(F.lit(key), F.element_at(F.split(known, " "), -1)), 512)
-    parts = F.size(F.split(known, " "))
+def name_parts(names: DataFrame) -> DataFrame:
+    """(known, family, given, feminine) of canonical names ``title [given] family``.
+
+    ``given`` holds the gender, the given name and the family name, or is null. A title that tells
+    no gender takes it from another title of the same full name. The feminine ending of a Cyrillic
+    family name is no part of ``family``.
+    """
+    title = lambda titles: F.col("known").rlike(f"^(?:{'|'.join(t.lower() for t in titles)}) ")
+    words = F.split("known", " ")
+    last, ending = F.element_at(words, -1), "(?<=ов|ев|ёв|ин|ын)а$"
+    told = F.when(title(MALE_TITLES), "m").when(title(FEMALE_TITLES), "f")
+    full = Window.partitionBy(F.when(F.size(words) > 2, F.substring_index("known", " ", -2)).otherwise(F.col("known")))
+    rows = names.select("known", told.alias("told"), F.min(told).over(full).alias("least"), F.max(told).over(full).alias("most"))
+    gender = F.coalesce("told", F.when(F.col("least") == F.col("most"), F.col("least")), F.lit("x"))
+    return rows.select(
+        "known", F.regexp_replace(last, ending, "").alias("family"),
+        F.when(F.size(words) > 2, F.concat_ws(" ", gender, F.substring_index("known", " ", -2))).alias("given"),
+        (last.rlike(ending) | (gender == "f")).alias("feminine"))
+
+
+def _drawn_names(names: list[str], digest: Column, attempt: Column) -> Column:
+    """A name from the list; one that must be drawn again becomes a double name, then a triple one."""
+    return F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.element_at(
+        F.array(*map(F.lit, names)), (_number(digest, i, len(names)) + 1).cast("int"))), "-")
 
-    def build(script: str, gender: str) -> Column:
-        ending = "а" if (script, gender) == ("cyrillic", "f") else ""
-        last = F.concat(_pick(FAMILY[script], family, 0), F.lit(ending))
-        # A lone family name that must be drawn again becomes a double name, then a triple one.
-        more = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.when(i == 0, last).otherwise(
-            F.element_at(F.array(*map(F.lit, FAMILY[script])),
-                         (_number(digest, i, len(FAMILY[script])) + 1).cast("int")))), "-")
-        return F.when((parts > 2) & (attempt == 0), F.concat_ws(" ", _pick(GIVEN[script, gender], digest, 0), last)).when(
-            parts > 2, F.concat_ws(" ", _pick(GIVEN[script, gender], digest, 0), more)).otherwise(more)
 
-    def by_gender(script: str) -> Column:
-        return F.when(title(MALE_TITLES), build(script, "m")).when(
-            title(FEMALE_TITLES), build(script, "f")).otherwise(build(script, "x"))
+def _name_surrogate(kind: Column, known: Column, digest: Column, attempt: Column) -> Column:
+    """Surrogate of a family name, in lower case, or of a given name, followed by the true family name."""
+    def by_script(script: str) -> Column:
+        given = F.when(known.startswith("m "), _drawn_names(GIVEN[script, "m"], digest, attempt)).when(
+            known.startswith("f "), _drawn_names(GIVEN[script, "f"], digest, attempt)).otherwise(
+            _drawn_names(GIVEN[script, "x"], digest, attempt))
+        return F.when(kind == "family", F.lower(_drawn_names(FAMILY[script], digest, attempt))).otherwise(
+            F.concat_ws(" ", given, F.substring_index(known, " ", -1)))
 
-    return F.when(known.rlike(r" \p{IsCyrillic}"), by_gender("cyrillic")).otherwise(by_gender("latin"))
+    return F.when(known.rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(by_script("latin"))
 
 
 def draw(kind: Column, known: Column, attempt: Column, key: str) -> Column:
@@ -167,7 +179,7 @@ def draw(kind: Column, known: Column, attempt: Column, key: str) -> Column:
     address = F.concat_ws(".", *[(_number(digest, i, 223 if i == 0 else 254) + 1).cast("string") for i in range(4)])
     return (F.when(kind == "email", email).when(kind == "card", F.concat(card, _luhn_digit(card)))
             .when(kind == "phone", phone).when(kind == "address", address).when(kind == "secret", drawn)
-            .otherwise(_name_surrogate(known, digest, key, attempt)))
+            .otherwise(_name_surrogate(kind, known, digest, attempt)))
 
 
 def restore(kind: Column, entity: Column, surrogate: Column) -> Column:
@@ -186,6 +198,27 @@ def restore(kind: Column, entity: Column, surrogate: Column) -> Column:
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """(kind, known, surrogate) for distinct rows of ``found`` (kind, known), all surrogates distinct.
 
+    Names that differ in their title alone share one. Every name with the same family name gets the
+    same surrogate of it.
+    """
+    names = name_parts(found.where("kind = 'name'"))
+    parts = [names.where(F.col(part).isNotNull()).select(F.lit(part).alias("kind"), F.col(part).alias("known")).distinct()
+             for part in ("family", "given")]
+    settled = settle_draws(found.where("kind <> 'name'").unionByName(parts[0]).unionByName(parts[1]), key)
+    drawn = lambda part: settled.where(F.col("kind") == part).select(
+        F.col("known").alias(part), F.col("surrogate").alias(f"new_{part}"))
+    # Each part of a double name gets its capital and, for a woman's Cyrillic name, its ending.
+    family = F.replace(F.initcap(F.replace("new_family", F.lit("-"), F.lit(" "))), F.lit(" "), F.lit("-"))
+    family = F.when(F.col("feminine"), F.regexp_replace(family, r"(?<=\p{IsCyrillic})(?=-|$)", "а")).otherwise(family)
+    named = names.join(drawn("family"), "family").join(drawn("given"), "given", "left").select(
+        F.lit("name").alias("kind"), "known",
+        F.concat_ws(" ", F.substring_index("new_given", " ", 1), family).alias("surrogate"))
+    return settled.where(~F.col("kind").isin("family", "given")).unionByName(named)
+
+
+def settle_draws(found: DataFrame, key: str) -> DataFrame:
+    """(kind, known, surrogate) with distinct surrogates for distinct (kind, known).
+
     Where several draw the same surrogate, the first by attempt and form keeps it. The others, and
     all that drew a form found in the corpus, draw again.
     """

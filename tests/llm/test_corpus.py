@@ -120,6 +120,18 @@ def test_surrogates_stay_distinct(spark):
     assert surrogates.assign_surrogates(found, "key").select("surrogate").distinct().count() == 200
 
 
+def test_names_keep_one_surname(spark):
+    # All persons are made up for the test; there are far more surnames than the surrogates' list holds.
+    others = ["Mr " + "".join("abcdefghij"[int(d)] for d in str(i)).capitalize() + "son" for i in range(100, 500)]
+    texts = ["Mr John Jones, Mr Jones, Dr Jones, Dr John Jones, Mr Jack Jones", "Господин Иванов, Госпожа Иванова"] + others
+    rows = surrogates.replace_entities(table(spark, enumerate(texts)), "key").orderBy("doc_id").collect()
+    names = [name.split(" ")[1:] for name in rows[0].text.split(", ")]
+    assert {name[-1] for name in names} == {names[1][0]} and names[0] == names[3] != names[4]
+    assert len({r.text for r in rows[2:]} | {"Mr " + names[1][0]}) == len(others) + 1
+    man, woman = (name.split(" ")[1] for name in rows[1].text.split(", "))
+    assert woman == "-".join(part + "а" for part in man.split("-"))
+
+
 @pytest.mark.parametrize("block_bytes", [900, 1 << 20])
 def test_archives_with_records_inside_payloads(spark, tmp_path, block_bytes):
     # Payloads that hold the opening of a record, made up to mislead the reader.
