@@ -101,6 +101,17 @@ def _parse_header(data: bytes, at: int) -> tuple[dict[str, str], int] | None:
     return (fields, end + 4) if fields.get("content-length", "").isdigit() else None
 
 
+def _read_on(file, data: bytes, start: int, at: int) -> bytes:
+    """``data``, which was read from ``start`` on, continued past the first blank line after ``at`` or to the file's end."""
+    step = HEADER_BYTES
+    while data.find(b"\r\n\r\n", at) < 0:
+        more = file.read_at(step, start + len(data))
+        if not more:
+            break
+        at, data, step = max(at, len(data) - 3), data + more, step * 2
+    return data
+
+
 def _candidates(data: bytes, size: int, start: int) -> list[tuple[int, int]]:
     """Offset of each possible record in the first ``size`` bytes, and of what follows it."""
     found, at = [], data.find(MAGIC)
@@ -129,9 +140,14 @@ def candidate_links(blocks: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 with _open(row["file"]) as file:
                     data = file.read_at(row["size"] + HEADER_BYTES, row["at"])
+                    last = data.rfind(MAGIC, 0, row["size"] + len(MAGIC) - 1)
+                    if last >= 0:
+                        data = _read_on(file, data, row["at"], last)
                 exits: dict[int, int] = {}
                 for offset, following in reversed(_candidates(data, row["size"], row["at"])):
                     exits[offset] = exits.get(following, following)
+                if row["at"] == 0 and 0 not in exits:
+                    raise ValueError(f"{row['file']}: no record at 0")
                 yield pa.record_batch({
                     "file": pa.array([row["file"]] * len(exits), pa.string()),
                     "at": pa.array([row["at"]] * len(exits), pa.int64()),
@@ -170,7 +186,7 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
     """All records of the archives below ``path``, with the HTTP payload of each.
 
     ``payload_bytes`` is the length that the HTTP header states, which a revisit keeps. A
-    record that ends after its file does raises an error.
+    record that ends after its file does raises an error, and so does anything else between records.
     """
     checkpoint_root(spark)
     blocks = archive_blocks(spark, path, block_bytes)
@@ -190,8 +206,16 @@ def _records(file, name: str, offset: int, end: int) -> Iterator[pa.RecordBatch]
     """Records of a file that open from ``offset`` on and before ``end``, a few megabytes at a time."""
     rows: list[dict] = []
     held = 0
+
+    def header(offset: int) -> tuple[dict[str, str], int]:
+        parsed = _parse_header(_read_on(file, file.read_at(HEADER_BYTES, offset), offset, 0), 0)
+        if not parsed:
+            raise ValueError(f"{name}: no record at {offset}")
+        return parsed
+
+    length = file.size()
     while offset < end:
-        fields, body = _parse_header(file.read_at(HEADER_BYTES, offset), 0)
+        fields, body = header(offset)
         size = int(fields["content-length"])
         block = file.read_at(size, offset + body)
         if len(block) < size:
@@ -205,6 +229,10 @@ def _records(file, name: str, offset: int, end: int) -> Iterator[pa.RecordBatch]
             "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
             "payload_bytes": int(stated[0]) if stated else len(payload), "payload": payload})
         offset += body + size + len(END)
+        if offset > length:
+            raise ValueError(f"{name}: the file ends before its last record is closed")
+        if end <= offset < length:
+            header(offset)  # Another task reads on from here.
         held += size
         if held > 4 << 20 or offset >= end:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)

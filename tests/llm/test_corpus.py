@@ -143,6 +143,24 @@ def test_archives_with_records_inside_payloads(spark, tmp_path, block_bytes):
     assert sorted(bytes(r.payload).decode() for r in rows if r.record_type == "response") == sorted({p[2] or "" for p in pages})
 
 
+def test_archives_with_long_headers(spark, tmp_path):
+    pages = [(i, "data:," + "a" * size, f"page {i}") for i, size in enumerate([70_000, 5, 300_000, 65_500, 9, 140_000])]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    for block_bytes in (50_000, 1 << 20):
+        rows = warc.read_archives(spark, str(tmp_path / "w"), block_bytes).collect()
+        assert sorted((r.target_uri, bytes(r.payload).decode()) for r in rows) == sorted(p[1:] for p in pages)
+
+
+@pytest.mark.parametrize("damage", [lambda data: b"x" + data, lambda data: data + b"x" * 3000, lambda data: data[:-2]])
+def test_damaged_archives_raise_an_error(spark, tmp_path, damage):
+    # Archives corrupted on purpose for the test.
+    pages = spark.createDataFrame([(1, "http://a", "b"), (2, "http://c", "d")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "w"))
+    (tmp_path / "damaged").write_bytes(damage(next((tmp_path / "w").glob("part-*")).read_bytes()))
+    with pytest.raises(Exception, match="no record at|file ends before"):
+        warc.read_archives(spark, str(tmp_path / "damaged"), 500).collect()
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = corpus_pipeline.identify_language(spark, docs, small_dir)
