@@ -14,10 +14,10 @@ language whose name sorts first.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ SAMPLE_CHARS = 400
 PIECE_BYTES = 8_192
 MIN_MARGIN = 0.002
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Vowel signs and accents belong to the letter before them; signs such as ² or ① are no letters.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def language_samples(labelled: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:

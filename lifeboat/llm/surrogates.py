@@ -11,19 +11,24 @@ surrogates that two of them share, or that are themselves found in the corpus, a
 again until all are distinct. A family name is an entity of its own, so ``Mr John Jones``,
 ``Mr Jones`` and ``Dr Jones`` keep one surname. The same key gives the same surrogates for the same corpus.
 
+A secret needs ``LEAST_SECRET`` letters or digits, so the blank line of a form is none.
+
+The key is a literal in the query plans, so event logs must be kept as safe as the key.
+
 Everything is a DataFrame expression. Only documents with a finding are shuffled. A null text
 stays null. Rows are told apart by doc_id and text.
 """
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-KEY = "change-me"
-
 # Forms of address that precede a name, by the gender they tell.
 MALE_TITLES = ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Don", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Doña", "Госпожа"]
@@ -56,9 +61,11 @@ LOCAL = rf"[A-Za-z0-9._%+\-[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]"
 DOMAIN = r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 # Marks before an address may be markup, as in _a@b.org_, and stay in place.
 MARKS = r"^[._%+-]+(?=[^@])"
+LEAST_SECRET = 4
 ENTITY = "|".join([
     rf"(?:(?<!{LOCAL}){LOCAL}++|(?<![{UNSPACED}])[{UNSPACED}]++)@{DOMAIN}",
-    r"(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[A-Za-z0-9_+/-]{8,}\"?",
+    r"(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?"
+    rf"(?=(?:[_+/-]*[A-Za-z0-9]){{{LEAST_SECRET}}})[A-Za-z0-9_+/-]{{8,}}\"?",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]?\d)",
     r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -176,9 +183,10 @@ def draw(kind: Column, known: Column, attempt: Column, key: str) -> Column:
     drawn = _redraw(known, digest)
     card = F.concat(F.left(known, F.lit(1)), F.substring(drawn, F.lit(2), F.length(known) - 2))
     phone = F.concat((_number(digest, 23, 8) + 2).cast("string"), F.substring(drawn, F.lit(2), F.length(known)))
+    longer = F.when(attempt > 0, _redraw(F.repeat(F.lit("x"), attempt), F.reverse(digest))).otherwise("")
     address = F.concat_ws(".", *[(_number(digest, i, 223 if i == 0 else 254) + 1).cast("string") for i in range(4)])
     return (F.when(kind == "email", email).when(kind == "card", F.concat(card, _luhn_digit(card)))
-            .when(kind == "phone", phone).when(kind == "address", address).when(kind == "secret", drawn)
+            .when(kind == "phone", phone).when(kind == "address", address).when(kind == "secret", F.concat(drawn, longer))
             .otherwise(_name_surrogate(kind, known, digest, attempt)))
 
 
@@ -239,9 +247,17 @@ def settle_draws(found: DataFrame, key: str) -> DataFrame:
             return result.select("kind", "known", "surrogate")
 
 
-def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
-    """``docs`` with surrogates in ``text`` and the number of findings in ``n_replaced``."""
-    spark, columns = docs.sparkSession, [c for c in docs.columns if c != "n_replaced"]
+def own_key() -> str:
+    """The key in the environment variable SURROGATE_KEY, or else a random one that is never used again."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+
+
+def replace_entities(docs: DataFrame, key: str | None = None, count: str = "n_replaced") -> DataFrame:
+    """``docs`` with surrogates in ``text`` and the number of findings in the column ``count``.
+
+    Without a key that of :func:`own_key` is taken.
+    """
+    spark, columns, key = docs.sparkSession, [c for c in docs.columns if c != count], key or own_key()
     pattern = F.lit(ENTITY)
     entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", pattern, F.lit(0)))
     marked = docs.select(*columns, F.coalesce(entities, F.array()).alias("_found"))
@@ -262,7 +278,7 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
            .join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
            .withColumn("text", F.array_join(pieces, "")))
     clean = marked.where(F.size("_found") == 0)
-    out = [*columns, F.size("_found").cast("long").alias("n_replaced")]
+    out = [*columns, F.size("_found").cast("long").alias(count)]
     return clean.select(*out).unionByName(hit.select(*out))
 
 
@@ -272,6 +288,6 @@ def document_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_entities(docs.select("doc_id", "text"))
 
 
-def hide_personal_data(docs: DataFrame) -> DataFrame:
+def hide_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with personal data replaced; the columns stay as they are."""
-    return replace_entities(docs).select(*docs.columns)
+    return replace_entities(docs, key, "_n_found").select(*docs.columns)

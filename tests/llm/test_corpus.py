@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lifeboat.llm import (decontamination, language_id, near_duplicates, quality_rules, repeated_passages, surrogates,
@@ -120,6 +121,28 @@ def test_surrogates_stay_distinct(spark):
     assert surrogates.assign_surrogates(found, "key").select("surrogate").distinct().count() == 200
 
 
+def test_secrets_of_few_characters(spark):
+    # All passwords are made up for the test.
+    texts = ["Password: __________", "token = ----a--b--"] + [f"secret = ____{i:04}" for i in range(9950, 10_000)]
+    docs = table(spark, enumerate(texts)).withColumn("n_replaced", F.lit(77))
+    rows = surrogates.hide_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [r.text for r in rows[:2]] == texts[:2] and {r.n_replaced for r in rows} == {77}
+    assert len({r.text for r in rows[2:]}) == 50 and not {r.text for r in rows} & set(texts[2:])
+
+
+def test_own_keys(spark, monkeypatch):
+    docs = table(spark, [(1, "mail ann@x.org")])
+    hidden = lambda: surrogates.hide_personal_data(docs).first().text
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert hidden() != hidden()
+    monkeypatch.setenv("SURROGATE_KEY", "made up for the test")
+    assert hidden() == hidden()
+
+
+def test_signs_are_no_letters():
+    assert [language_id._letters(t) for t in ("² ½ ①", "हिन्दी ²x")] == [b"", "हिन्दी x".encode()]
+
+
 def test_names_keep_one_surname(spark):
     # All persons are made up for the test; there are far more surnames than the surrogates' list holds.
     others = ["Mr " + "".join("abcdefghij"[int(d)] for d in str(i)).capitalize() + "son" for i in range(100, 500)]
