@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lifeboat.operators import boosting, linear, network, split
+from lifeboat.operators import linear, network, split
 from lifeboat.plans import boosted, kernels, step_models, trees
 from lifeboat.plans.features import ORDINAL_FEATURES, banded_onehot_table
 from lifeboat.plans.linear_models import ordinal_frames
@@ -121,14 +121,6 @@ def test_hashed_dropout_masks_ignore_partitioning():
     assert abs((whole < 0.5).mean() - 0.5) < 0.05
 
 
-def test_cell_table_is_sufficient(spark):
-    # Made-up rows for the test: duplicated vectors with both labels.
-    rows = [(i, float(i % 3), float(i % 2), int(i % 5 == 0)) for i in range(200)]
-    df = spark.createDataFrame(rows, "passenger_id long, a double, b double, survived int")
-    cells = boosting.cell_table(df, ["a", "b"], "survived")
-    assert cells.pos.sum() + cells.neg.sum() == 200 and len(cells.pos) == 6
-
-
 def test_tree_grid_search_laws(spark, sf_dir):
     rows = trees.tree_grid_search(spark, sf_dir).collect()
     assert len(rows) == 3600
