@@ -27,11 +27,12 @@ COLUMN_NAMES = {"PassengerId": "passenger_id", "Survived": "survived", "Pclass":
 
 
 def read_passenger_csv(spark: SparkSession, path: str, labelled: bool = True,
-                       keep_corrupt: bool = False) -> DataFrame:
+                       keep_corrupt: bool = False, multi_line: bool = False) -> DataFrame:
     """Passenger rows from CSV files, with the passenger tables' column names.
 
     Unlabelled files get a null ``survived``. A trailing carriage return is
-    removed from the last field, and NaN ages or fares become null.
+    removed from the last field, and NaN ages or fares become null. With
+    ``multi_line`` quoted text may hold line breaks, and each file is read by one task.
     """
     schema = LABELLED_SCHEMA if labelled else SCORING_SCHEMA
     if keep_corrupt:
@@ -39,7 +40,7 @@ def read_passenger_csv(spark: SparkSession, path: str, labelled: bool = True,
     df = (spark.read.schema(schema)
           .options(header="true", quote='"', escape='"', mode="PERMISSIVE",
                    columnNameOfCorruptRecord="_corrupt", emptyValue=None, nullValue="",
-                   multiLine="false")
+                   multiLine=str(multi_line))
           .csv(path))
     out = df.select(*[F.col(src).alias(dst) for src, dst in COLUMN_NAMES.items()
                       if src in df.columns], *(["_corrupt"] if keep_corrupt else []))

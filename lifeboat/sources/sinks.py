@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false",
-               "emptyValue": "", "nullValue": ""}
+               "emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
