@@ -54,8 +54,9 @@ def scan_separators(blocks: DataFrame, end_id: int, id_bytes: int) -> DataFrame:
                     "ends": pa.ListArray.from_arrays(pa.array([0, len(ends)], pa.int32()), pa.array(ends, pa.int64())),
                 })
 
-    spread = blocks.repartition(F.col("file"), F.col("at"))
-    return spread.mapInArrow(scan, "file string, at long, tokens long, last boolean, ends array<long>")
+    # With a stated number of tasks, for planned by their own size these few rows would all go to one.
+    return blocks.repartition(blocks.count() or 1, "file", "at").mapInArrow(
+        scan, "file string, at long, tokens long, last boolean, ends array<long>")
 
 
 def token_counts(spark: SparkSession, path: str, end_id: int, id_bytes: int = 2,

@@ -153,7 +153,8 @@ def candidate_links(blocks: DataFrame) -> DataFrame:
                     "at": pa.array([row["at"]] * len(exits), pa.int64()),
                     "offset": pa.array(list(exits), pa.int64()), "exit": pa.array(list(exits.values()), pa.int64())})
 
-    return blocks.repartition("file", "at").mapInArrow(scan, "file string, at long, offset long, exit long")
+    # With a stated number of tasks, for planned by their own size these few rows would all go to one.
+    return blocks.repartition(blocks.count() or 1, "file", "at").mapInArrow(scan, "file string, at long, offset long, exit long")
 
 
 def block_entries(links: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
                     yield from _records(file, row["file"], row["offset"], row["at"] + row["size"])
 
     return (entries.join(blocks, ["file", "at"]).select("file", "at", "size", "offset")
-            .repartition("file", "at").mapInArrow(parse, RECORD))
+            .repartition(blocks.count() or 1, "file", "at").mapInArrow(parse, RECORD))
 
 
 def _records(file, name: str, offset: int, end: int) -> Iterator[pa.RecordBatch]:

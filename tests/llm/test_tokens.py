@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lifeboat.llm import byte_pairs, token_counts, token_files
+from lifeboat.llm import byte_pairs, token_counts, token_files, warc
 from llm.brute import ODD_TEXTS
 
 
@@ -66,3 +66,15 @@ def test_counts_across_blocks(spark, tmp_path, block_bytes):
     found = sorted((r.file[-1], r.document, r.start, r.n_tokens, r.ended) for r in rows)
     assert found == [("a", 0, 0, 3, True), ("a", 1, 4, 0, True), ("a", 2, 5, 2, True), ("b", 0, 0, 0, True),
                      ("c", 0, 0, 2, False), ("e", 0, 0, 29, True), ("e", 1, 30, 1, False)]
+
+
+def test_blocks_are_read_by_many_tasks(spark, tmp_path):
+    """Rows of blocks are so small that Spark would plan a single task for all of them."""
+    np.arange(5_000, dtype="<u2").tofile(tmp_path / "ids")
+    blocks = token_counts.token_blocks(spark, str(tmp_path / "ids"), 2, 200)
+    scanned = token_counts.scan_separators(blocks, 7, 2)
+    assert blocks.count() == 50 and scanned.select(F.spark_partition_id()).distinct().count() > 20
+    pages = spark.createDataFrame([(i, "u", "x" * 500) for i in range(60)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "w"))
+    records = warc.read_archives(spark, str(tmp_path / "w"), 1_000)
+    assert records.count() == 60 and records.select(F.spark_partition_id()).distinct().count() > 10
