@@ -121,6 +121,23 @@ def test_hashed_dropout_masks_ignore_partitioning():
     assert abs((whole < 0.5).mean() - 0.5) < 0.05
 
 
+@pytest.mark.parametrize("epochs", [1, 12])
+def test_dropout_steps_do_not_depend_on_partitions(spark, monkeypatch, epochs):
+    # Made-up rows for the test.
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(160, 3))
+    df = spark.createDataFrame([(i, *map(float, v), int(v[0] > 0)) for i, v in enumerate(x)],
+                               "passenger_id long, a double, b double, c double, survived int")
+    nets = []
+    for block_rows in (1 << 14, 20):
+        monkeypatch.setattr(network, "BLOCK_ROWS", block_rows)
+        nets.append(network.train_dropout(df, ["a", "b", "c"], "survived", "passenger_id", [8, 4], epochs, record_every=1))
+    for name, values in nets[0][0].params.items():
+        assert np.allclose(values, nets[1][0].params[name], atol=1e-9)
+    assert [h["epoch"] for h in nets[0][1]] == list(range(1, epochs + 1))
+    assert epochs == 1 or nets[0][1][-1]["cost"] < nets[0][1][0]["cost"]
+
+
 def test_tree_grid_search_laws(spark, sf_dir):
     rows = trees.tree_grid_search(spark, sf_dir).collect()
     assert len(rows) == 3600
