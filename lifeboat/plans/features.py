@@ -21,6 +21,7 @@ from ..functions.text import (extract_title, five_group_title, norm_port, norm_s
 from ..operators import encode, impute
 from ..operators.profile import first_by_count
 from ..operators.quantiles import exact_median, exact_quantiles
+from ..session import scratch_path
 from ..sources.passengers import both_tables, labelled, nan_to_null
 
 # Fixed right-closed edges and labels.
@@ -121,10 +122,17 @@ def apply_ordinal(rows: DataFrame, stats: OrdinalStats) -> DataFrame:
     )
 
 
-def ordinal_features(spark: SparkSession, root: str) -> DataFrame:
-    """Eight small-integer features per passenger of both tables."""
+def ordinal_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Eight small-integer features per passenger of both tables.
+
+    The features are written as ``ordinal_features`` below ``out_dir``, with a folder for the
+    labelled and one for the scoring passengers (``split=train`` and ``split=score``).
+    """
+    path = f"{out_dir or scratch_path(spark, 'ordinal-features')}/ordinal_features"
     rows = _rows(spark, root)
-    return apply_ordinal(rows, fit_ordinal(_fit_frame(rows)))
+    features = apply_ordinal(rows, fit_ordinal(_fit_frame(rows)))
+    features.write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select(*features.columns)
 
 
 _PREP_SQL = r"""

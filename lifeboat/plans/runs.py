@@ -1,20 +1,15 @@
 """Jobs over saved prediction runs: sizes, pairwise agreement, majority vote, exports.
 
-Saved runs are a long table (run_name, passenger_id, survived). The set of run
-names is small, so agreement is computed by pivoting runs into columns once per
-passenger and aggregating every pair of columns in a single pass, instead of
-joining the table with itself.
+Saved runs are a long table (run_name, passenger_id, survived) and stay one, however
+many runs there are.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_sex
-from ..operators.encode import vocabulary
 from ..session import scratch_path
 from ..sources.passengers import RUNS, read_table, scoring
 from ..sources.sinks import write_csv, write_predictions
@@ -41,25 +36,13 @@ FROM model_outputs GROUP BY run_name
 def run_agreement_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Common passengers and agreement share for every ordered pair of distinct runs."""
     runs = read_table(spark, root, RUNS)
-    names = vocabulary(runs, F.col("run_name"))
-    wide = runs.groupBy("passenger_id").pivot("run_name", names).agg(F.first("survived"))
-    aggs = []
-    for i, j in combinations(range(len(names)), 2):
-        a, b = F.col(f"`{names[i]}`"), F.col(f"`{names[j]}`")
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"c_{i}_{j}"), F.count_if(both & (a == b)).alias(f"a_{i}_{j}")]
-    if not aggs:
-        return spark.createDataFrame([], "run_a string, run_b string, common bigint, agree bigint, "
-                                         "agreement double")
-    totals = wide.agg(*aggs)
-    pairs = []
-    for i, j in combinations(range(len(names)), 2):
-        for x, y in ((i, j), (j, i)):
-            pairs.append(F.struct(F.lit(names[x]).alias("run_a"), F.lit(names[y]).alias("run_b"),
-                                  F.col(f"c_{i}_{j}").cast("long").alias("common"),
-                                  F.col(f"a_{i}_{j}").cast("long").alias("agree")))
-    out = totals.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    return (out.where(F.col("common") > 0)
+    # Each passenger's runs are paired in place, so no run needs a column and the shuffled pairs are counts.
+    paired = runs.groupBy("passenger_id").agg(F.array_sort(F.collect_list(F.struct("run_name", "survived"))).alias("all"))
+    pairs = (paired.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
+             .where("a.run_name < b.run_name").groupBy(F.col("a.run_name").alias("x"), F.col("b.run_name").alias("y"))
+             .agg(F.count("*").alias("common"), F.count_if(F.col("a.survived") == F.col("b.survived")).alias("agree")))
+    both = F.explode(F.array(*[F.struct(F.col(a).alias("run_a"), F.col(b).alias("run_b")) for a, b in ("xy", "yx")]))
+    return (pairs.select(both.alias("runs"), "common", "agree").select("runs.*", "common", "agree")
             .withColumn("agreement", F.col("agree") / F.col("common")))
 
 

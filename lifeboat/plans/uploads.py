@@ -49,7 +49,7 @@ def score_uploaded_manifests(spark: SparkSession, root: str, out_dir: str | None
     The model is fitted on the labelled passengers, saved below ``out_dir`` and loaded again.
     """
     out_dir = out_dir or scratch_path(spark, "score-uploaded-manifests")
-    fit_survival_model(model_rows(labelled(spark, root), "train")).write().overwrite().save(
+    fit_survival_model(model_rows(labelled(spark, root), "train")).write().save(
         f"{out_dir}/survival_model")
     model = PipelineModel.load(f"{out_dir}/survival_model")
     records = uploaded_records(read_table(spark, root, MANIFEST)).where(~F.col("has_label"))

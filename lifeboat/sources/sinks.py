@@ -3,7 +3,8 @@
 Prediction files carry exactly the columns a consumer expects (no row index),
 quote any field holding a comma or a quote, and are written by the executors in
 parallel; ``single_file`` coalesces to one sorted part only when a consumer
-needs one file, which is a choice for small outputs.
+needs one file, which is a choice for small outputs. Nothing that exists is overwritten:
+a path that is taken raises an error.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
         out = out.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(order_by)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -43,7 +44,7 @@ def write_scored(df: DataFrame, path: str, label_col: str = "survived",
     return write_csv(out, path, single_file=single_file)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a typed Parquet table."""
     df.write.mode(mode).parquet(path)
     return path

@@ -83,3 +83,10 @@ def test_batches_are_full(spark, sf_dir):
     sizes = [r["count"] for r in batches.groupBy("batch").count().collect()]
     n = fe.labelled(spark, sf_dir).count()
     assert len(sizes) == n // 32 and set(sizes) == {32}
+
+
+def test_ordinal_features_are_written(spark, small_dir, tmp_path):
+    features = fe.ordinal_features(spark, small_dir, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/ordinal_features/split=train")
+    assert written.count() == features.where("split = 'train'").count() > 0
+    assert written.where("survived IS NULL").count() == 0 and features.columns[:3] == ["passenger_id", "split", "survived"]

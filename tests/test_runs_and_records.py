@@ -62,6 +62,16 @@ def test_scored_export_round_trip(spark, small_dir, tmp_path):
     assert names == stored
 
 
+def test_agreement_of_many_runs(spark, tmp_path):
+    # Made-up runs for the test: passenger p is said to survive by every run above p.
+    (spark.range(1200).crossJoin(spark.range(3).withColumnRenamed("id", "passenger_id"))
+     .selectExpr("concat('run', id) AS run_name", "passenger_id", "CAST(id > passenger_id AS INT) AS survived")
+     .write.parquet(f"{tmp_path}/model_outputs.parquet"))
+    found = rn.run_agreement_matrix(spark, str(tmp_path))
+    assert found.count() == 1200 * 1199 and found.where("common = 3").count() == found.count()
+    assert found.where("run_a = 'run0' AND run_b = 'run2'").first()["agree"] == 1
+
+
 def test_agreement_is_symmetric(spark, sf_dir):
     rows = {(r["run_a"], r["run_b"]): r for r in rn.run_agreement_matrix(spark, sf_dir).collect()}
     for (a, b), r in rows.items():
