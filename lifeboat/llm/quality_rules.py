@@ -1,21 +1,19 @@
 """Quality rules: repetition inside a text, and its perplexity under a language model.
 
-The model is a modified Kneser-Ney model over the last ``ORDER`` characters, folded into 32
-classes, with one model per value of ``lang``. Its n-gram counts come from all documents.
-Sorted arrays hold the n-gram codes and their probabilities; 32 classes bound a model to
-2^20 n-grams, so models can be sent to every task whatever the corpus holds. A document is
-rejected when its perplexity lies outside its language's band, whose limits follow the
-quartiles of all documents of that language.
+Perplexity is taken per word, under the word counts of the text's language over all documents
+and, for words not seen elsewhere, a model of spelling. A document is rejected when its
+perplexity lies outside its language's band, whose limits follow the median and the lower
+quartile of all documents of that language. Texts of rare words drawn at random, scrambled
+letters and stray signs lie above it. The order of words isn't judged.
 
 Words are runs of characters other than blanks, tabs and line breaks. A null text has no
-words. Documents without a language share one model. A text without characters has no
-perplexity and fails the rule on word counts.
+words. Documents without a language share one model. A text without words has no perplexity
+and fails the rule on word counts.
 """
 
 from __future__ import annotations
 
-import functools
-import unicodedata
+import dataclasses
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,142 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from .spans import byte_slices, run_hashes, word_slices
-
-ORDER = 4
-CLASS_BITS = 5
-CLASSES = 1 << CLASS_BITS
+from .spans import LOWER, WordSlice, run_hashes, word_slices
+from .spelling import KneserNey, fit_spelling, gram_codes
+from .word_model import WordModel, in_blocks, row_groups
 
 REPEAT_WORDS = 5      # length of a repeated window
 MIN_WORDS = 10        # shorter documents fail
 REPEAT_PERCENT = 20   # documents with a larger share of repeated words fail
 
-# A band reaches this many interquartile ranges beyond the quartiles of log2 perplexity, and
-# at least BAND_BITS, so that a language of near-equal texts keeps a band. It is wider for a
-# short text, whose mean varies more: by SHORT_BITS over the root of its characters.
-BAND_RANGES = 4.0
-BAND_BITS = 0.12
-SHORT_BITS = 2.0
+# A band reaches this many times the distance between median and lower quartile of log2 perplexity
+# to either side of the median, and at least BAND_BITS, so that a language of near-equal texts keeps
+# a band. The upper quartile isn't used, as junk raises it. The band is wider for a short text, whose
+# mean varies more: by SHORT_BITS over the root of its words.
+BAND_RANGES = 8.0
+BAND_BITS = 0.5
+SHORT_BITS = 8.0
 
 SYMBOLS = np.zeros(256, dtype=np.int64)
 SYMBOLS[list(b"#*$%&|<>")] = 1
 
 
-@functools.lru_cache(maxsize=1)
-def character_classes() -> np.ndarray:
-    """Class of each code point below 65,536; the last entry stands for all others."""
-    classes = np.full(1 << 16, 31, np.uint8)
-    for code in range(1 << 16):
-        char = chr(code).lower()[:1]
-        if char.isspace():
-            classes[code] = 0
-        elif "a" <= char <= "z":
-            classes[code] = ord(char) - 96
-        elif char.isalpha():
-            classes[code] = 27 + ord(char) % 2
-        elif char.isdigit():
-            classes[code] = 29
-        elif unicodedata.category(char)[0] == "P" and char not in "#*%&":
-            classes[code] = 30
-    return classes
-
-
-def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code of the n-gram that ends at each character, and the number of characters before each row.
-
-    A row starts after blanks, so that no n-gram spans two rows.
-    """
-    starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    classes = character_classes()[np.minimum(points, 0xFFFF)]
-    places = np.arange(len(classes)) + np.repeat(np.arange(1, len(offsets)) * (ORDER - 1), np.diff(starts))
-    padded = np.zeros(len(classes) + len(offsets) * (ORDER - 1), np.uint32)
-    padded[places] = classes
-    codes = padded[places]
-    for back in range(1, ORDER):
-        codes = codes | padded[places - back] << np.uint32(CLASS_BITS * back)
-    return codes, starts
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(lang, code, n) over all texts of ``docs``, summed per task before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            languages = np.array(batch.column("lang").to_pylist(), dtype=object)
-            for row, data, offsets in byte_slices(batch.column("text")):
-                codes, starts = gram_codes(data, offsets)
-                here = languages[row:row + len(offsets) - 1]
-                for language in set(here):
-                    chosen = codes[np.repeat(here == language, np.diff(starts))]
-                    found = np.bincount(chosen, minlength=CLASSES ** ORDER)
-                    totals[language] = totals[language] + found if language in totals else found
-        for language, found in totals.items():
-            codes = np.flatnonzero(found)
-            yield pa.record_batch({"lang": pa.array([language] * len(codes), pa.string()),
-                                   "code": pa.array(codes, pa.int32()), "n": pa.array(found[codes], pa.int64())})
-
-    rows = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")).mapInArrow(
-        count, "lang string, code int, n long")
-    return rows.groupBy("lang", "code").agg(F.sum("n").alias("n"))
-
-
-class KneserNey:
-    """Modified Kneser-Ney probabilities in sorted arrays, one pair of arrays per order.
-
-    ``grams[k]`` are the codes of all observed runs of k + 1 classes with log2 probabilities;
-    ``contexts[k]`` are the codes of their first k classes with log2 back-off weights.
-    """
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        self.grams, self.contexts = [], []
-        levels = []
-        for order in range(ORDER, 0, -1):
-            levels.append((order, codes, counts))
-            # Lower orders count the distinct classes seen before a run, not its occurrences.
-            codes, counts = np.unique(codes & (CLASSES ** (order - 1) - 1), return_counts=True)
-        for order, codes, counts in reversed(levels):
-            least = [int((counts == i).sum()) for i in range(1, 5)]
-            ratio = least[0] / max(least[0] + 2 * least[1], 1)
-            cuts = np.array([0.0, *(min(max(i - (i + 1) * ratio * least[i] / max(least[i - 1], 1), 0.1), i - 0.1)
-                                    for i in (1, 2, 3))])
-            cut = cuts[np.minimum(counts, 3)]
-            contexts, at = np.unique(codes >> CLASS_BITS, return_inverse=True)
-            totals = np.bincount(at, counts)
-            weight = np.bincount(at, cut) / totals
-            lower = (2.0 ** self.log2_of(codes & (CLASSES ** (order - 1) - 1), order - 1)
-                     if order > 1 else np.full(len(codes), 1 / CLASSES))
-            chance = (counts - cut) / totals[at] + weight[at] * lower
-            self.grams.append((codes.astype(np.uint32), np.log2(chance).astype(np.float32)))
-            self.contexts.append((contexts.astype(np.uint32), np.log2(weight).astype(np.float32)))
-
-    def log2_of(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """log2 probability of the last class of each run given the ones before it."""
-        if order == 0:
-            return np.full(len(codes), -float(CLASS_BITS))
-        known, chances = self.grams[order - 1]
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        found = chances[at].astype(np.float64)
-        missing = np.flatnonzero(known[at] != codes)
-        if len(missing):
-            rest = codes[missing]
-            contexts, weights = self.contexts[order - 1]
-            at = np.minimum(np.searchsorted(contexts, rest >> CLASS_BITS), len(contexts) - 1)
-            back = np.where(contexts[at] == rest >> CLASS_BITS, weights[at], 0.0)
-            found[missing] = back + self.log2_of(rest & (CLASSES ** (order - 1) - 1), order - 1)
-        return found
-
-
-def fit_models(docs: DataFrame) -> dict[str, KneserNey]:
-    """One model per language from the n-gram counts of all documents."""
-    counts = count_grams(docs).toPandas()
-    models = {}
-    for language, rows in counts.sort_values(["lang", "code"]).groupby("lang"):
-        models[language] = KneserNey(rows["code"].to_numpy(np.uint32), rows["n"].to_numpy(np.int64))
-    return models
-
-
 def _repeated_words(part) -> np.ndarray:
     """Words per row in windows that occur twice or more in that row."""
     starts = part.windows(REPEAT_WORDS)
@@ -187,36 +69,54 @@ def _per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
+def _spelled(part: WordSlice, spelling: KneserNey) -> np.ndarray:
+    """log2 probability of each word's characters, with the blank after it, given those before."""
+    codes, starts = gram_codes(part.data, part.offsets)
+    chances = np.concatenate([[0.0], np.cumsum(spelling.log2_of(codes))])
+    before = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])
+    ends = np.minimum(before[part.ends] + 1, np.repeat(starts[1:], part.counts()))
+    return chances[ends] - chances[before[part.starts]]
+
+
 FEATURES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, log2_perplexity double")
 
 
-def text_features(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """Word, symbol and repetition counts of each document, and its log2 perplexity."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def text_features(docs: DataFrame) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and its log2 perplexity per word.
+
+    ``docs`` must be read straight from files, whose parts are the blocks of the word counts.
+    """
+    blocks = in_blocks(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_spelling(docs))
+    model = WordModel.fit(blocks)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known = None, {}
         for batch in batches:
-            texts, languages = batch.column("text"), np.array(batch.column("lang").to_pylist(), dtype=object)
+            texts = batch.column("text")
+            keys = [batch.column(name).to_pylist() for name in ("block", "lang", "half")]
             for part in word_slices(texts):
                 rows = len(part.firsts) - 1
-                here = languages[part.first_row:part.first_row + rows]
+                here = slice(part.first_row, part.first_row + rows)
                 inside = np.zeros(len(part.data) + 1, np.int64)
                 inside[part.starts] = 1
                 inside[part.ends] -= 1
                 chars = np.cumsum(inside[:-1]) * ((part.data & 0xC0) != 0x80)
-                codes, starts = gram_codes(part.data, part.offsets)
-                owner = np.repeat(np.arange(rows), np.diff(starts))
-                chance = np.empty(len(codes))
-                for language in set(here):
-                    chosen = (here == language)[owner]
-                    chance[chosen] = shared.value[language].log2_of(codes[chosen])
-                sizes = np.diff(starts)
+                words = dataclasses.replace(part, data=LOWER[part.data]).hashes().view(np.int64)
+                owner, spelled, chance = part.rows(), _spelled(part, shared.value), np.empty(len(words))
+                for (block, language, half), chosen in row_groups(*(key[here] for key in keys)):
+                    chosen = chosen[owner]
+                    if chosen.any():
+                        if block != current:
+                            current, known = block, model.block(block)
+                        chance[chosen] = known[language].log2_of(words[chosen], half, spelled[chosen])
+                sizes = part.counts()
                 mean = np.bincount(owner, chance, minlength=rows) / np.maximum(sizes, 1)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.first_row, rows).cast(pa.int64()),
-                    "lang": pa.array(here, pa.string()),
-                    "n_words": pa.array(part.counts(), pa.int64()),
+                    "lang": pa.array(keys[1][here], pa.string()),
+                    "n_words": pa.array(sizes, pa.int64()),
                     "word_chars": pa.array(_per_row(chars, part.offsets), pa.int64()),
                     "n_symbols": pa.array(_per_row(SYMBOLS[part.data], part.offsets), pa.int64()),
                     "n_dup_lines": pa.array([_duplicate_lines(t.as_py()) for t in texts.slice(part.first_row, rows)],
@@ -225,7 +125,7 @@ def text_features(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
                     "log2_perplexity": pa.array(-mean, pa.float64(), mask=sizes == 0),
                 })
 
-    return docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).mapInArrow(measure, FEATURES)
+    return blocks.mapInArrow(measure, FEATURES)
 
 
 def judge(features: DataFrame) -> DataFrame:
@@ -233,12 +133,12 @@ def judge(features: DataFrame) -> DataFrame:
 
     The bands are one row per language, so their table is broadcast.
     """
-    quartiles = F.percentile_approx("log2_perplexity", [0.25, 0.75], 10_000).alias("q")
+    quartiles = F.percentile_approx("log2_perplexity", [0.25, 0.5], 10_000).alias("q")
     reach = F.greatest((F.col("q")[1] - F.col("q")[0]) * BAND_RANGES, F.lit(BAND_BITS))
     bands = features.groupBy("lang").agg(quartiles).select(
-        "lang", (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
+        "lang", (F.col("q")[1] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * REPEAT_PERCENT)
-    slack = F.lit(SHORT_BITS) / F.sqrt(F.greatest("word_chars", F.lit(1)))
+    slack = F.lit(SHORT_BITS) / F.sqrt(F.greatest("n_words", F.lit(1)))
     fits = F.coalesce(F.col("log2_perplexity").between(F.col("lower") - slack, F.col("upper") + slack), F.lit(False))
     return features.join(F.broadcast(bands), "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -250,5 +150,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     measured = scratch_path(spark, "quality")
-    text_features(docs, fit_models(docs)).write.parquet(measured)
+    text_features(docs).write.parquet(measured)
     return judge(spark.read.parquet(measured))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Callable, Sequence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -78,3 +80,33 @@ def repetition(text: str | None) -> tuple[int, int, int, int, int]:
     hit = {i + k for i, w in enumerate(windows(words, 5)) if counts[w] > 1 for k in range(5)}
     lines = [line for line in text.split("\n") if WORD.search(line)]
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(hit))
+
+
+def word_perplexities(rows: list[tuple[str | None, str, int]], log2_of: Callable[[int], float],
+                      classes: Sequence[int]) -> list[float | None]:
+    """Mean bits per word of each (text, language, half), by the words of the other half.
+
+    ``log2_of`` gives the log2 probability of the last of four character classes in a code.
+    """
+    counts = {}
+    for text, lang, half in rows:
+        counts.setdefault((lang, half), Counter()).update(WORD.findall((text or "").translate(FOLD)))
+    out = []
+    for text, lang, half in rows:
+        text, bits = text or "", []
+        known = counts.get((lang, 1 - half), Counter())
+        total, few = sum(known.values()), [sum(n == i for n in known.values()) for i in range(1, 5)]
+        ratio = few[0] / max(few[0] + 2 * few[1], 1)
+        cut = [0.0] + [min(max(i - (i + 1) * ratio * few[i] / max(few[i - 1], 1), 0.1), i - 0.1) for i in (1, 2, 3)]
+        shapes = [0, 0, 0] + [int(classes[min(ord(c), 0xFFFF)]) for c in text]
+        for word in WORD.finditer(text):
+            spelled = sum(log2_of(sum(shapes[i + k] << 5 * (3 - k) for k in range(4)))
+                          for i in range(word.start(), min(word.end() + 1, len(text))))
+            if total:
+                n = known[word.group().translate(FOLD)]
+                freed = sum(cut[min(m, 3)] for m in known.values()) / total
+                exact = (n - cut[min(n, 3)]) / total + freed * 2.0 ** spelled
+                spelled = math.log2(exact) if exact else math.log2(freed) + spelled
+            bits.append(-spelled)
+        out.append(sum(bits) / len(bits) if bits else None)
+    return out

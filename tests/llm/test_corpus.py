@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lifeboat.llm import (decontamination, language_id, near_duplicates, quality_rules, repeated_passages, surrogates,
-                          warc)
+from lifeboat.llm import (decontamination, language_id, near_duplicates, quality_rules, repeated_passages, spelling,
+                          surrogates, warc, word_model)
 from llm import brute
 
 
@@ -60,20 +61,54 @@ def test_decontamination(spark):
     assert decontamination.benchmark_hits(table(spark, [(1, "a")]), benchmark.limit(0)).first().n_hit == 0
 
 
-def test_quality_counts(spark):
+def test_quality_counts(spark, tmp_path):
     texts = some_texts(6, ["a", "b", "c#", "\n"])
-    docs = spark.createDataFrame([(i, t, [None, "en"][i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    rows = quality_rules.text_features(docs, quality_rules.fit_models(docs)).orderBy("doc_id").collect()
+    docs = saved(spark, tmp_path / "docs", [(i, t, [None, "en"][i % 2]) for i, t in enumerate(texts)])
+    rows = quality_rules.text_features(docs).orderBy("doc_id").collect()
     assert [tuple(r)[2:7] for r in rows] == [brute.repetition(t) for t in texts]
-    assert quality_rules.judge(quality_rules.text_features(docs.limit(0), {})).count() == 0
+    assert quality_rules.judge(quality_rules.text_features(saved(spark, tmp_path / "none", []))).count() == 0
+
+
+def saved(spark, path, rows):
+    """Documents in several files, with a column of a name that the word counts use themselves."""
+    (spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, block string")
+     .repartition(3).write.parquet(str(path)))
+    return spark.read.parquet(str(path))
+
+
+def test_perplexity_equals_a_plain_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_model, "PENDING_WORDS", 50)
+    monkeypatch.setattr(word_model, "ROWS_SENT", 7)
+    rng = random.Random(8)
+    words = [f"w{'abcdefgh'[i % 8]}{i}" for i in range(90)]
+    texts = brute.ODD_TEXTS + [" ".join(rng.choices(words, [1 / (i + 1) for i in range(90)], k=30)) for _ in range(60)]
+    docs = saved(spark, tmp_path / "docs", [(i, t, ["en", "xx", None][i % 7 % 3]) for i, t in enumerate(texts)])
+    rows = word_model.in_blocks(docs).orderBy("doc_id").collect()
+    model = spelling.fit_spelling(docs)
+    expected = brute.word_perplexities([(r.text, r.lang, r.half) for r in rows],
+                                       lambda code: float(model.log2_of(np.array([code], np.uint32))[0]),
+                                       spelling.character_classes())
+    found = [r.log2_perplexity for r in quality_rules.text_features(docs).orderBy("doc_id").collect()]
+    assert len(set(r.block for r in rows)) > 1
+    assert found == [e if e is None else pytest.approx(e, rel=1e-6) for e in expected]
+
+
+def test_random_words_are_rejected(spark, sf_dir, tmp_path):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang = 'en'").select("doc_id", "text", "lang")
+    texts = [r.text for r in docs.collect() if r.text]
+    words, rng = sorted({w for t in texts for w in t.split()}), random.Random(9)
+    drawn = [(-i, " ".join(rng.choices(words, k=80)), "en") for i in range(1, 101)]
+    judged = quality_rules.judge(quality_rules.text_features(
+        saved(spark, tmp_path / "docs", [tuple(r) for r in docs.collect()] + drawn))).where("not base_failed")
+    kept = {r.drawn: r.share for r in judged.groupBy((F.col("doc_id") < 0).alias("drawn")).agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[True] < 0.05 and kept[False] > 0.9
 
 
 def test_model_probabilities_add_up():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     codes, counts = np.unique(rng.integers(0, 6, (4, 4000)).T @ np.array([1 << 15, 1 << 10, 1 << 5, 1]), return_counts=True)
-    model = quality_rules.KneserNey(codes.astype(np.uint32), counts)
+    model = spelling.KneserNey(codes.astype(np.uint32), counts)
     for context in (0, codes[5] >> 5, 31 << 10):
         total = (2.0 ** model.log2_of((context << 5) + np.arange(32, dtype=np.uint32))).sum()
         assert abs(total - 1) < 1e-3
