@@ -36,6 +36,19 @@ def test_exact_quantiles_match_numpy(spark):
     assert quantiles.exact_quantiles(df.where("v > 100"), "v", [0.5]) == [None]
 
 
+def test_quantile_sketches_stay_small(spark, monkeypatch):
+    sizes, sketch = [], F.percentile_approx
+
+    def measured(column, shares, accuracy):
+        sizes.append(accuracy)
+        return sketch(column, shares, accuracy)
+
+    monkeypatch.setattr(F, "percentile_approx", measured)
+    assert quantiles.exact_median(spark.range(20_000), "id") == 9_999.5
+    # One task merges the sketches of all others, so their size counts as often as there are tasks.
+    assert sizes and max(sizes) <= 10_000
+
+
 def test_global_position_is_total_order(spark):
     df, rows = _frame(spark)
     out = ranking.global_position(df, [F.col("v").desc(), F.col("id").asc()]).collect()
