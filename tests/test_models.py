@@ -174,3 +174,25 @@ def test_dropout_network_validation(spark, sf_dir, tmp_path):
     cost = spark.read.parquet(f"{out}/dropout_cost").orderBy("epoch").collect()
     assert [r["epoch"] for r in cost] == list(range(5, 3001, 5))
     assert scored.count() == spark.read.parquet(f"{sf_dir}/score_passengers.parquet").count()
+
+
+def test_batchnorm_steps_read_equal_rows_once(spark, monkeypatch):
+    # Made-up rows for the test: four distinct ones, each many times.
+    table = [(float(i % 2), float(i // 2 % 2), i % 2, i % 4 < 3) for i in range(400)]
+    df = spark.createDataFrame(table, "a double, b double, y int, t boolean")
+    read, step = spark.sparkContext.accumulator(0), network._bn_pass
+
+    def counted(*args):
+        run = step(*args)
+
+        def batches(found):
+            for batch in found:
+                read.add(len(batch))
+                yield batch
+
+        return lambda found: run(batches(found))
+
+    monkeypatch.setattr(network, "_bn_pass", counted)
+    _, history = network.train_batchnorm(df, ["a", "b"], "y", "t", epochs=2)
+    assert read.value == 2 * 4
+    assert 0 <= history[-1]["train_accuracy"] <= 1
