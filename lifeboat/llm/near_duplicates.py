@@ -195,17 +195,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     Rows that repeat the smallest id of a group are all kept.
     """
     spark = docs.sparkSession
-    signed_path, groups_path = scratch_path(spark, "signatures"), scratch_path(spark, "candidate-groups")
-    signatures(docs, shingle).write.parquet(signed_path)
-    signed = spark.read.parquet(signed_path)
+
+    def stored(rows: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(spark, purpose)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    signed = stored(signatures(docs, shingle), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("signature").alias("signature"))
-    candidate_groups(classes).write.parquet(groups_path)
-    members = tiles(spark.read.parquet(groups_path), classes.drop("signature"))
+    groups = stored(candidate_groups(classes), "candidate-groups")
+    # Stored, so that Spark knows their size: few members are sent to the texts, not all texts to them.
+    members = stored(tiles(groups, classes.drop("signature")), "group-members")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    components = connected_components(exact_links(
-        members.join(texts, "doc_id").select("hub", "low", "high", "class", "text"), shingle, percent))
+    components = connected_components(stored(exact_links(
+        members.join(texts, "doc_id").select("hub", "low", "high", "class", "text"), shingle, percent), "links"))
     smallest = (classes.select("class", "doc_id").join(components, F.col("class") == F.col("node"))
                 .groupBy("component").agg(F.min("doc_id").alias("least")))
     linked = components.join(smallest, "component").select(F.col("node").alias("class"), "least")
@@ -223,7 +228,15 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of near duplicates; the columns of ``docs`` stay as they are."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    """One row of each group of near duplicates; the columns of ``docs`` stay as they are.
+
+    Only ids that are dropped or repeated are looked up, so other documents stay where they are.
+    """
+    path = scratch_path(docs.sparkSession, "dropped-or-repeated")
+    (near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("_id"))
+     .agg(F.bool_or("kept").alias("_kept"), F.count("*").alias("_n")).where("not _kept or _n > 1").write.parquet(path))
+    found = docs.sparkSession.read.parquet(path)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    repeated = docs.join(found.where("_kept"), same, "left_semi").withColumn("_text", F.xxhash64("text"))
+    return docs.join(found, same, "left_anti").unionByName(
+        repeated.dropDuplicates(["doc_id", "_text"]).select(*docs.columns))

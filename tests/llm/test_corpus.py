@@ -225,3 +225,14 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     assert kept.columns == docs.columns and kept.count() > 0.95 * docs.count()
     out = corpus_pipeline.run(spark, small_dir)
     assert out.where("not exact").count() == 0 and out.count() > 0.7 * docs.count()
+
+
+def test_near_duplicates_compare_and_move_texts_once(spark):
+    # Made-up texts for the test: two near copies, a repeated row, and an id with two texts.
+    words = [f"w{i}" for i in range(60)]
+    texts = [(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "a b c d e f"), (3, "a b c d e f"), (4, "g h"), (4, "i j")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs)
+    assert "FlatMapGroupsInArrow" not in groups._jdf.queryExecution().executedPlan().toString()
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect())) == [texts[0], texts[2], texts[4], texts[5]]
