@@ -138,6 +138,19 @@ def test_dropout_steps_do_not_depend_on_partitions(spark, monkeypatch, epochs):
     assert epochs == 1 or nets[0][1][-1]["cost"] < nets[0][1][0]["cost"]
 
 
+def test_dropout_steps_start_one_task_per_core(spark, monkeypatch):
+    # Made-up rows for the test.
+    df = spark.range(400).selectExpr("id AS passenger_id", "id % 7 / 7 AS a", "id % 2 AS survived")
+    tasks, added = [], network.sum_of_blocks
+    monkeypatch.setattr(network, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(network, "sum_of_blocks", lambda b, task: tasks.append(b.getNumPartitions()) or added(b, task))
+    network.train_dropout(df, ["a"], "survived", "passenger_id", [4], epochs=1)
+    assert tasks == [min(100, spark.sparkContext.defaultParallelism)]
+    keys = np.arange(500)
+    for keep in (0.5, 0.3, 1.0):
+        assert np.array_equal(network._kept_units(0, 7, keys, 40, keep), network._hash_uniform(0, 7, keys, 40) < keep)
+
+
 def test_tree_grid_search_laws(spark, sf_dir):
     rows = trees.tree_grid_search(spark, sf_dir).collect()
     assert len(rows) == 3600
