@@ -90,3 +90,9 @@ def test_ordinal_features_are_written(spark, small_dir, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/ordinal_features/split=train")
     assert written.count() == features.where("split = 'train'").count() > 0
     assert written.where("survived IS NULL").count() == 0 and features.columns[:3] == ["passenger_id", "split", "survived"]
+
+
+def test_repeated_loads_are_dropped_by_hashing(spark, sf_dir):
+    rows = fe.ordinal_rows(spark, sf_dir)
+    assert "SortAggregate" not in rows._jdf.queryExecution().toString()
+    assert rows.groupBy("split", "passenger_id").count().where("count > 1").isEmpty()
