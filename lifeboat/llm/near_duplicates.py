@@ -42,6 +42,10 @@ MATCHES = 34
 TILE_CLASSES = 1_000
 TILE_SHINGLES = 1_500_000
 
+# Ids of group members are marked in so many bits, 8 MB at most, to skip other texts before they are moved.
+MARKS = 1 << 26
+MARKS_A_ROW = 1 << 15
+
 MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -120,6 +124,18 @@ def tiles(groups: DataFrame, classes: DataFrame) -> DataFrame:
                     "class", "doc_id"))
 
 
+def marked_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is among ``members``, and a few more whose hash falls on the same bit."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    place = mark % MARKS_A_ROW
+    marks = (members.groupBy(F.floor(mark / MARKS_A_ROW).alias("_row"))
+             .agg(F.bitmap_construct_agg(place).alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.pow(F.lit(2), place % 8).cast("int")
+    return texts.join(F.broadcast(marks), (F.floor(mark / MARKS_A_ROW) == F.col("_row"))
+                      & (byte.bitwiseAND(bit) != 0), "left_semi")
+
+
 def _links(similar: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each item that is linked with a smaller one, with the smallest it can reach."""
     order = np.argsort(numbers)
@@ -208,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int
     groups = stored(candidate_groups(classes), "candidate-groups")
     # Stored, so that Spark knows their size: few members are sent to the texts, not all texts to them.
     members = stored(tiles(groups, classes.drop("signature")), "group-members")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = marked_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), members)
     components = connected_components(stored(exact_links(
         members.join(texts, "doc_id").select("hub", "low", "high", "class", "text"), shingle, percent), "links"))
     smallest = (classes.select("class", "doc_id").join(components, F.col("class") == F.col("node"))

@@ -236,3 +236,10 @@ def test_near_duplicates_compare_and_move_texts_once(spark):
     assert "FlatMapGroupsInArrow" not in groups._jdf.queryExecution().executedPlan().toString()
     kept = near_duplicates.drop_near_duplicates(docs)
     assert sorted(map(tuple, kept.collect())) == [texts[0], texts[2], texts[4], texts[5]]
+
+
+def test_near_duplicates_move_only_texts_of_group_members(spark):
+    docs = spark.range(-500, 5_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    wanted = docs.where("doc_id % 50 = 0")
+    found = {r.doc_id for r in near_duplicates.marked_texts(docs, wanted).collect()}
+    assert found >= {r.doc_id for r in wanted.collect()} and len(found) < 200
